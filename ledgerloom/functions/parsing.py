@@ -70,4 +70,4 @@ def date_from_name_suffix(name: ColumnOrName, strip_extension: bool = True) -> C
     if strip_extension:
         stem = F.regexp_replace(stem, r"\.[A-Za-z0-9]+$", "")
     tail = F.substring(stem, -10, 10)
-    return F.when(tail.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(tail, F.lit("yyyy-MM-dd")))
+    return F.when(tail.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(tail, "yyyy-MM-dd"))
