@@ -328,3 +328,24 @@ def top_awards_by_subawards(spark: SparkSession, folder: str) -> DataFrame:
 
 def subaward_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return subawards.subaward_amount_outliers(Tables(spark, folder).subaward_current)
+
+
+def approx_subawardee_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return subawards.approx_subawardee_counts(Tables(spark, folder).subaward_current)
+
+
+def subaward_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return subawards.subaward_amount_quantiles(Tables(spark, folder).subaward_current)
+
+
+def approx_top_subawardees(spark: SparkSession, folder: str) -> DataFrame:
+    return subawards.approx_top_subawardees(Tables(spark, folder).subaward_current)
+
+
+def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return subawards.review_sample(subawards.new_subawards(t.subaward_current, t.subaward_history))
+
+
+def subawardee_award_components(spark: SparkSession, folder: str) -> DataFrame:
+    return subawards.subawardee_award_components(Tables(spark, folder).subaward_current)

@@ -259,3 +259,66 @@ def subaward_amount_outliers(subaward_current: DataFrame, min_tuples: int = 8, f
     iqr = F.col("q3") - F.col("q1")
     outlier = (F.col("subaward_amount") > F.col("q3") + fence * iqr) | (F.col("subaward_amount") < F.col("q1") - fence * iqr)
     return joined.where(outlier).select("document_number", "subaward_number", "subaward_amount", "q1", "q3")
+
+
+def approx_subawardee_counts(subaward_current: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct subawardees per country of performance (HyperLogLog++)."""
+    from ledgerloom.operators.sketches import approx_distinct
+
+    rows = subaward_current.where(F.col("subaward_pop_country_name").isNotNull())
+    return rows.groupBy("subaward_pop_country_name").agg(
+        approx_distinct("subawardee_name", relative_error).alias("approx_subawardees")
+    )
+
+
+def subaward_amount_quantiles(subaward_current: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of subaward amounts per managing organization."""
+    from ledgerloom.operators.sketches import approx_quantiles
+
+    rows = subaward_current.distinct().where(F.col("subaward_amount").isNotNull())
+    grouped = rows.groupBy("managing_organization").agg(
+        F.count(F.lit(1)).alias("n"), approx_quantiles("subaward_amount", [0.5, 0.9], accuracy).alias("__q")
+    )
+    return grouped.select("managing_organization", "n", F.col("__q")[0].alias("median"), F.col("__q")[1].alias("p90"))
+
+
+def approx_top_subawardees(subaward_current: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
+    """The ``k`` subawardees named on the most rows, estimated in one pass (Misra-Gries summaries)."""
+    from ledgerloom.operators.sketches import heavy_hitters
+
+    top = heavy_hitters(subaward_current, "subawardee_name", k, counters)
+    return top.select("rank", F.col("value").alias("subawardee_name"), "est_count")
+
+
+REVIEW_SAMPLE_COLUMNS = [
+    "cor_aor_name", "managing_organization", "document_number", "subaward_number", "subaward_amount",
+    "subaward_action_date", "subawardee_name",
+]
+
+
+def review_sample(queue: DataFrame, fraction: float = 0.1, seed: int = 20230701) -> DataFrame:
+    """A reproducible random sample of the new-subaward queue for a second reviewer."""
+    from ledgerloom.operators.sketches import bernoulli_sample
+
+    return bernoulli_sample(queue, fraction, seed).select(*REVIEW_SAMPLE_COLUMNS)
+
+
+def subawardee_award_components(subaward_current: DataFrame) -> DataFrame:
+    """Groups of awards linked, directly or through chains, by shared subawardees."""
+    from ledgerloom.operators.graph import connected_components
+
+    awards = subaward_current.where(F.col("document_number").isNotNull()).select("document_number").distinct()
+    links = (
+        subaward_current.where(F.col("document_number").isNotNull() & F.col("subawardee_name").isNotNull())
+        .select("document_number", "subawardee_name").distinct()
+    )
+    # Award nodes sort before subawardee nodes, so a component's smallest id is an award.
+    edges = links.select(
+        F.concat(F.lit("A:"), "document_number").alias("src"), F.concat(F.lit("S:"), "subawardee_name").alias("dst")
+    ).unionByName(awards.select(F.concat(F.lit("A:"), "document_number").alias("src"), F.concat(F.lit("A:"), "document_number").alias("dst")))
+    labels = connected_components(edges)
+    award_labels = labels.where(F.col("node").startswith("A:")).select(
+        F.expr("substring(node, 3)").alias("document_number"), F.expr("substring(component, 3)").alias("component")
+    )
+    sizes = award_labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return award_labels.join(sizes, "component").select("document_number", "component", "component_size")
