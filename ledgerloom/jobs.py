@@ -349,3 +349,20 @@ def review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def subawardee_award_components(spark: SparkSession, folder: str) -> DataFrame:
     return subawards.subawardee_award_components(Tables(spark, folder).subaward_current)
+
+
+# ---- learned suggestions --------------------------------------------------------------
+
+def partner_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested partner types for budget mechanisms whose looked-up type is TBD or missing."""
+    from ledgerloom.plans import models
+
+    t = Tables(spark, folder)
+    return models.partner_type_model(t.budget_lines, t.operating_units, t.partner_types)
+
+
+def mechanism_status_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested final statuses for plan lines where the status rules resolve none."""
+    from ledgerloom.plans import models
+
+    return models.mechanism_status_model(_plan_enriched(Tables(spark, folder)))
