@@ -366,3 +366,13 @@ def mechanism_status_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerloom.plans import models
 
     return models.mechanism_status_model(_plan_enriched(Tables(spark, folder)))
+
+
+def vendor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """One entity id per organization across vendor, subawardee and partner names."""
+    from ledgerloom.plans import entities
+
+    t = Tables(spark, folder)
+    return entities.vendor_entity_resolution(
+        t.obligations, t.award_register, t.subaward_history, t.subaward_current, t.partner_types
+    )
