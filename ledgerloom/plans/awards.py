@@ -6,8 +6,8 @@ master row per award (officer, vendor, entity list, multi-entity flag, as-of dat
 The subaward history then adds which GH office manages the award, and the earlier
 manual coding is audited against the result.
 
-Input order matters for "first" rows: extract HL comes before GH, then ``row_no``.
-Each first-row choice is a mergeable ``min`` over an order struct, so a heavy award
+Input order matters for "first" rows: extract HL comes before GH, then ``row_no``,
+packed into one long. Each first-row choice is a mergeable ``min``, so a heavy award
 is reduced on every partition instead of being sorted in one task.
 """
 
@@ -22,7 +22,6 @@ from ledgerloom.functions.regex import regex_search_column
 from ledgerloom.operators.aggregates import (
     count_distinct_with_null,
     first_by_order,
-    ordered_distinct_list,
     sole_value,
 )
 from ledgerloom.operators.joins import anti_join, attach_scalar, left_join, null_safe_join
@@ -49,10 +48,17 @@ CROSS_CUTTING_CODES = ["CII", "PPP", "OCS", "OHS", "PDMS"]
 ID_DIVISION_PATTERN = "pmi|tb|ntd|ghs"
 
 
+# Row numbers stay below 2**48, so (extract rank, row_no) packs into one long.
+_ROW_BITS = 48
+
+
 def input_order():
-    """Order of obligation rows: extract HL first, then GH, then anything else; then row_no."""
-    rank = F.when(F.col("extract") == "HL", 0).when(F.col("extract") == "GH", 1).otherwise(2)
-    return F.struct(rank.alias("extract_rank"), F.col("row_no").alias("row_no"))
+    """Order of obligation rows as one long: extract HL first, then GH, then others; then row_no.
+
+    A single long keeps first-seen aggregates on the hash-aggregate path.
+    """
+    rank = F.when(F.col("extract") == "HL", 0).when(F.col("extract") == "GH", 1).otherwise(2).cast("long")
+    return F.shiftleft(rank, _ROW_BITS) + F.col("row_no")
 
 
 def keyed_lines(obligations: DataFrame) -> DataFrame:
@@ -72,46 +78,51 @@ def obligation_areas(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame
     return left_join(lines, spsd_areas.select("spsd_area", "spsd_area_entity"), ["spsd_area"])
 
 
-def _ordered_area_lines(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
-    """Obligation-area rows with the input order of their first source line."""
-    lines = (
-        keyed_lines(obligations)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.min(input_order()).alias("first_seen"))
-        .withColumn("spsd_area", area_name())
-    )
-    return left_join(lines, spsd_areas.select("spsd_area", "spsd_area_entity"), ["spsd_area"])
+def first_seen_lines(obligations: DataFrame) -> DataFrame:
+    """Distinct keyed obligation lines with the input order of their first source row."""
+    return keyed_lines(obligations).groupBy(*LINE_COLUMNS).agg(F.min(input_order()).alias("first_seen"))
+
+
+def _area_lines(lines: DataFrame, spsd_areas: DataFrame) -> DataFrame:
+    keyed = lines.withColumn("spsd_area", area_name())
+    return left_join(keyed, spsd_areas.select("spsd_area", "spsd_area_entity"), ["spsd_area"])
 
 
 def entity_summary(area_lines: DataFrame) -> DataFrame:
     """Per (award, header description): multi-entity flag and the entity list in first-seen order.
 
-    The list prints a missing entity as NA and then removes every '; NA' and every
-    remaining 'NA' text, as the published report does (so 'MENA' becomes 'ME').
+    One aggregate per (award, description, entity) finds each entity's first appearance;
+    a second gathers those entities (a bounded list: the area lookup is small), counts
+    them for the flag (a missing entity counts as one value) and orders them. The list
+    prints a missing entity as NA and then removes every '; NA' and every remaining 'NA'
+    text, as the published report does (so 'MENA' becomes 'ME').
     """
     keys = ["document_number", "obligation_header_description"]
-    flags = area_lines.groupBy(*keys).agg(
-        (count_distinct_with_null("spsd_area_entity") > 1).alias("multiple_spsd_area_entities")
+    firsts = area_lines.groupBy(*keys, "spsd_area_entity").agg(F.min("first_seen").alias("o"))
+    entry = F.struct(
+        F.col("o"), F.col("spsd_area_entity").isNull().alias("n"), F.col("spsd_area_entity").alias("v")
     )
-    lists = ordered_distinct_list(
-        area_lines, keys, "spsd_area_entity", ["first_seen"], sep="; ", null_text="NA", alias="__raw"
-    ).select(
-        *keys, F.replace(F.replace(F.col("__raw"), F.lit("; NA"), F.lit("")), F.lit("NA"), F.lit("")).alias(
-            "spsd_area_entities"
-        )
+    grouped = firsts.groupBy(*keys).agg(
+        (F.count(F.lit(1)) > 1).alias("multiple_spsd_area_entities"),
+        F.sort_array(F.collect_list(entry)).alias("__items"),
     )
-    return null_safe_join(flags, lists, keys, "left")
+    joined = F.array_join(F.transform("__items", lambda e: F.coalesce(e["v"], F.lit("NA"))), "; ")
+    cleaned = F.replace(F.replace(joined, F.lit("; NA"), F.lit("")), F.lit("NA"), F.lit(""))
+    return grouped.select(*keys, "multiple_spsd_area_entities", cleaned.alias("spsd_area_entities"))
 
 
-def first_award_rows(obligations: DataFrame) -> DataFrame:
-    """For each award, the award columns of its first line in input order."""
+def first_award_rows_of_lines(lines: DataFrame) -> DataFrame:
+    """For each award, the award columns of its earliest line (lines carry ``first_seen``)."""
     values = [c for c in AWARD_COLUMNS if c != "document_number"]
-    first = keyed_lines(obligations).groupBy("document_number").agg(
-        first_by_order([input_order()], values).alias("__f")
-    )
+    first = lines.groupBy("document_number").agg(first_by_order(["first_seen"], values).alias("__f"))
     return first.select("document_number", *[F.col(f"__f.{v}").alias(v) for v in values])
 
 
+def first_award_rows(obligations: DataFrame) -> DataFrame:
+    """For each award, the award columns of its first line in input order."""
+    return first_award_rows_of_lines(first_seen_lines(obligations))
+
+
 def extract_as_of_date(obligations: DataFrame, extract: str = "HL") -> DataFrame:
     """One-row table: the as-of date in the named extract's report parameter (NULL if absent)."""
     param = obligations.where(F.col("extract") == extract).agg(
@@ -121,9 +132,14 @@ def extract_as_of_date(obligations: DataFrame, extract: str = "HL") -> DataFrame
 
 
 def award_master(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
-    """One master row per award with entity list, multi-entity flag and the report's as-of date."""
-    summary = entity_summary(_ordered_area_lines(obligations, spsd_areas))
-    rows = first_award_rows(obligations)
+    """One master row per award with entity list, multi-entity flag and the report's as-of date.
+
+    The distinct lines are aggregated once; the entity summary and the first award row
+    both start from that aggregate, so the extract is shuffled once for both.
+    """
+    lines = first_seen_lines(obligations)
+    summary = entity_summary(_area_lines(lines, spsd_areas))
+    rows = first_award_rows_of_lines(lines)
     master = null_safe_join(rows, summary, ["document_number", "obligation_header_description"], "left")
     return attach_scalar(master, extract_as_of_date(obligations)).select(*MASTER_COLUMNS)
 

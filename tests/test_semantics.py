@@ -75,7 +75,7 @@ def test_entity_list_cleanup_matches_published_text(spark):
         ("D", "d", 1, "MENA"), ("D", "d", 2, "TB"),
     ]
     df = spark.createDataFrame(rows, "document_number string, obligation_header_description string, o int, spsd_area_entity string")
-    df = df.withColumn("first_seen", F.struct("o"))
+    df = df.withColumn("first_seen", F.col("o").cast("long"))
     got = {r.document_number: r.spsd_area_entities for r in awards.entity_summary(df).collect()}
     assert got == {"A": "TB", "B": "; TB", "C": "", "D": "ME; TB"}
 
