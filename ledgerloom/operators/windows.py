@@ -4,7 +4,7 @@ A window partitioned by a key sends all of that key's rows to one task. When one
 can hold a third of a table that task cannot finish, so the operators here replace the
 window with aggregates plus a join back (``flag_duplicate_keys``), or split the ordered
 running total into levels whose windows only see pre-aggregated rows
-(``running_totals``).
+(``running_totals``). ``exact_quantiles`` builds exact ranks on the same levels.
 """
 
 from __future__ import annotations
@@ -87,3 +87,56 @@ def running_totals(
         tot = tot + F.col(f"__bs{i}")
     helpers = ["__rn", "__rs"] + [f"__bc{i}" for i in range(len(offsets))] + [f"__bs{i}" for i in range(len(offsets))]
     return out.withColumn(position, pos.cast("long")).withColumn(total, tot).drop(*helpers)
+
+
+def _radix_keys(value: Column) -> list[Column]:
+    """Order-preserving coarse keys of a finite double: sign and binary exponent, then
+    the value scaled to keep its top 10 and 20 significant bits. Within one parent key a
+    child key takes at most about 2**11 values, so every window below stays small."""
+    ax = F.abs(value)
+    e = F.when(ax > 0, F.floor(F.log2(ax))).otherwise(F.lit(0)).cast("long")
+    sign = F.signum(value).cast("long")
+    k1 = sign * (e + F.lit(2000))
+    k2 = F.floor(value / F.pow(F.lit(2.0), (e - 10).cast("double"))).cast("long")
+    k3 = F.floor(value / F.pow(F.lit(2.0), (e - 20).cast("double"))).cast("long")
+    return [k1, k2, k3]
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float]) -> DataFrame:
+    """Per group: n and the exact quantiles with linear interpolation between order statistics.
+
+    Quantile ``p`` of ``n`` sorted values is taken at 0-based position ``p * (n - 1)``.
+    NULL and non-finite values are ignored. Ranks come from ``running_totals`` over the
+    value's radix keys, so a group holding most of the rows is spread over many small
+    windows instead of being sorted or collected in one task. Output columns: ``group``,
+    ``n`` and ``q0``, ``q1``, ... in the order of ``probabilities``.
+    """
+    v = F.col(value)
+    finite = df.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+    counts = finite.groupBy(group, value).agg(F.count(F.lit(1)).cast("double").alias("__w"))
+    keys = _radix_keys(F.col(value))
+    keyed = counts.select(group, value, "__w", *[k.alias(f"__k{i}") for i, k in enumerate(keys)])
+    ranked = running_totals(keyed, group, ["__k0", "__k1", "__k2", value], "__w", position="__pos", total="__cum")
+    ranked = ranked.select(group, value, (F.col("__cum") - F.col("__w")).alias("__start"), F.col("__cum").alias("__end"))
+    sizes = counts.groupBy(group).agg(F.sum("__w").cast("long").alias("n"))
+    wanted = F.array(
+        *[
+            F.struct(F.lit(i).alias("q"), F.lit(side).alias("side"),
+                     (F.floor if side == 0 else F.ceil)(F.lit(float(p)) * (F.col("n") - 1)).alias("t"))
+            for i, p in enumerate(probabilities) for side in (0, 1)
+        ]
+    )
+    targets = sizes.select(group, "n", F.explode(wanted).alias("__t")).select(group, "n", "__t.*")
+    hits = null_safe_join(ranked, targets, [group], "inner").where(
+        (F.col("t") >= F.col("__start")) & (F.col("t") < F.col("__end"))
+    )
+    per_q = hits.groupBy(group, "n", "q").agg(
+        F.max(F.when(F.col("side") == 0, F.col(value))).alias("lo"),
+        F.max(F.when(F.col("side") == 1, F.col(value))).alias("hi"),
+    )
+    frac = F.lit(0.0)
+    for i, p in enumerate(probabilities):
+        frac = F.when(F.col("q") == i, F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1))).otherwise(frac)
+    per_q = per_q.withColumn("qv", F.col("lo") + frac * (F.col("hi") - F.col("lo")))
+    wide = per_q.groupBy(group, "n").pivot("q", list(range(len(probabilities)))).agg(F.first("qv"))
+    return wide.select(group, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probabilities))])

@@ -243,18 +243,20 @@ def top_awards_by_subawards(subaward_current: DataFrame, k: int = 20) -> DataFra
 def subaward_amount_outliers(subaward_current: DataFrame, min_tuples: int = 8, fence: float = 3.0) -> DataFrame:
     """Subawards whose amount lies beyond ``fence`` interquartile ranges of their award's quartiles.
 
-    Quartiles use linear interpolation between order statistics (Spark's exact
-    ``percentile``), computed per award with a partial aggregate of value counts.
+    Quartiles are exact, with linear interpolation between order statistics, and are
+    ranked with ``exact_quantiles`` so the largest award is never sorted in one task.
     """
+    from ledgerloom.operators.windows import exact_quantiles
+
     tuples = (
         subaward_current.where(F.col("document_number").isNotNull() & F.col("subaward_amount").isNotNull())
         .select("document_number", "subaward_number", "subaward_amount").distinct()
     )
-    stats = tuples.groupBy("document_number").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile("subaward_amount", F.lit(0.25)).alias("q1"),
-        F.percentile("subaward_amount", F.lit(0.75)).alias("q3"),
-    ).where(F.col("__n") >= min_tuples)
+    stats = (
+        exact_quantiles(tuples, "document_number", "subaward_amount", [0.25, 0.75])
+        .where(F.col("n") >= min_tuples)
+        .select("document_number", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    )
     joined = tuples.join(stats, ["document_number"], "inner")
     iqr = F.col("q3") - F.col("q1")
     outlier = (F.col("subaward_amount") > F.col("q3") + fence * iqr) | (F.col("subaward_amount") < F.col("q1") - fence * iqr)

@@ -22,7 +22,7 @@ from ledgerloom.operators.aggregates import (
 from ledgerloom.operators.columns import drop_matching, drop_range, relocate, select_range
 from ledgerloom.operators.joins import anti_join, gated_left_join, left_join
 from ledgerloom.operators.reshape import union_by_name_checked, unpivot_with_position
-from ledgerloom.operators.windows import flag_duplicate_keys, running_totals
+from ledgerloom.operators.windows import exact_quantiles, flag_duplicate_keys, running_totals
 from ledgerloom.plans import awards, operating_plan
 
 
@@ -194,3 +194,23 @@ def test_plan_tbd_flag_and_final_status(spark):
     df = df.withColumn("tbd_flag", operating_plan.plan_tbd_flag()).withColumn("status_final", operating_plan.status_final())
     got = [(r.tbd_flag, r.status_final) for r in df.orderBy("i").collect()]
     assert got == [(c[5], c[6]) for c in PLAN_STATUS_CASES]
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(3)
+    rows = []
+    for g, n in [("a", 1), ("b", 2), ("c", 9), ("hot", 3000), ("neg", 200)]:
+        for _ in range(n):
+            rows.append((g, rnd.choice([0.0, 1.0, 2.0, 1024.0, 1024.5, -3.5, 1e9 + 0.25, rnd.uniform(-1e6, 1e6), round(rnd.lognormvariate(8, 2), 2)])))
+    rows.append(("c", None))
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", [0.25, 0.5, 0.75]).collect()}
+    assert set(got) == {"a", "b", "c", "hot", "neg"}
+    for g, (n, *qs) in got.items():
+        vals = np.array(sorted(v for k, v in rows if k == g and v is not None))
+        assert n == len(vals)
+        for q, p in zip(qs, (0.25, 0.5, 0.75)):
+            assert abs(q - float(np.quantile(vals, p))) <= 1e-6 * max(1.0, abs(q))
