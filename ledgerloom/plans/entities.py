@@ -13,7 +13,7 @@ is its most frequent spelling (ties by code point).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components
@@ -66,10 +66,10 @@ def resolve_entities(occurrences: DataFrame) -> DataFrame:
         F.expr("substring(node, 3)").alias("name"), "component"
     )
     named = names.join(labels, "name")
-    # The window sees one row per spelling of one entity.
-    w = Window.partitionBy("component").orderBy(F.col("n_rows").desc(), F.col("name").asc())
-    best = named.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).select(
-        "component", F.col("name").alias("entity_name")
+    # Most frequent spelling, ties by code point: a mergeable min, so a large entity is
+    # reduced map-side rather than sorted in one task.
+    best = named.groupBy("component").agg(F.min(F.struct((-F.col("n_rows")).alias("k"), F.col("name"))).alias("__b")).select(
+        "component", F.col("__b.name").alias("entity_name")
     )
     out = named.join(best, "component").withColumn(
         "entity_id", F.concat(F.lit("E"), F.lpad(F.hex(F.xxhash64("component")), 16, "0"))

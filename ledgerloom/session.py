@@ -14,8 +14,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every session should carry: UTC so dates never shift, AQE so joins and
-# skewed partitions are re-planned from runtime sizes.
+# skewed partitions are re-planned from runtime sizes, and streaming state kept in
+# RocksDB so state larger than memory spills to local disk and checkpoints incrementally.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
