@@ -376,3 +376,12 @@ def vendor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return entities.vendor_entity_resolution(
         t.obligations, t.award_register, t.subaward_history, t.subaward_current, t.partner_types
     )
+
+
+def mechanism_area_funding(spark: SparkSession, folder: str) -> DataFrame:
+    return budget.mechanism_area_funding(Tables(spark, folder).budget_lines)
+
+
+def award_register_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return awards.award_register_drift(awards.award_master(t.obligations, t.spsd_areas), t.award_register)

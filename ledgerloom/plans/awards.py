@@ -244,3 +244,27 @@ def awards_without_subawards(
         .distinct()
     )
     return anti_join(awards, seen, ["document_number"]).select("document_number", "managing_organization", "obligated")
+
+
+def award_register_drift(master: DataFrame, award_register: DataFrame) -> DataFrame:
+    """Register entries whose vendor or organization differs from the award master, or whose award it lacks.
+
+    Each distinct (award, vendor, organization) of the released register is compared
+    with the master row of the same award, exact text, NULL equal to NULL.
+    """
+    register = award_register.select(
+        "award_number", F.col("vendor_name").alias("register_vendor"),
+        F.col("managing_organization").alias("register_organization"),
+    ).distinct()
+    current = master.select(
+        F.col("document_number").alias("award_number"), F.col("vendor_name").alias("master_vendor"),
+        F.col("managing_organization").alias("master_organization"), F.lit(True).alias("__in"),
+    )
+    joined = null_safe_join(register, current, ["award_number"], "left")
+    out = joined.select(
+        "award_number", "register_vendor", "master_vendor", "register_organization", "master_organization",
+        F.col("__in").isNotNull().alias("in_master"),
+        (~F.col("register_vendor").eqNullSafe(F.col("master_vendor"))).alias("vendor_differs"),
+        (~F.col("register_organization").eqNullSafe(F.col("master_organization"))).alias("organization_differs"),
+    )
+    return out.where(~F.col("in_master") | F.col("vendor_differs") | F.col("organization_differs"))

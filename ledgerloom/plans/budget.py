@@ -227,3 +227,18 @@ def mechanism_partner_transitions(budget_lines: DataFrame) -> DataFrame:
         F.array_join("from_partners", "; ").alias("from_partners"),
         F.array_join("to_partners", "; ").alias("to_partners"),
     )
+
+
+def mechanism_area_funding(budget_lines: DataFrame) -> DataFrame:
+    """Planned amount per mechanism and special program area, with how many lines carry it.
+
+    Seven rows per mechanism (one per area column, in column order). ``total_amount``
+    sums the non-missing amounts and is NULL when the mechanism never reports the area;
+    ``n_positive`` counts lines with a positive amount, the test behind the area list.
+    """
+    long = budget_area_long(budget_lines)
+    return long.groupBy("mechanism_id", "area", "position").agg(
+        F.count("amount").alias("n_lines"),
+        F.count(F.when(positive("amount"), 1)).alias("n_positive"),
+        F.sum("amount").alias("total_amount"),
+    )
