@@ -121,13 +121,3 @@ def gated_left_join(
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Repeat the single row of a one-row table on every row (the table must be a global aggregate)."""
     return df.crossJoin(F.broadcast(one_row))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a lookup whose row count is checked to be at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are returned unchanged
-    and joined by shuffle (or broadcast by adaptive execution if they turn out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
