@@ -6,9 +6,10 @@ rewritten to ``(coalesce(k, default), isnull(k))``), so these joins shuffle and
 broadcast like ordinary ones. Keys appear once in the result and the left columns come
 first.
 
-Broadcasting is left to adaptive execution, which measures each side at run time.
-``bounded_broadcast`` adds an explicit hint only for a table whose row count has been
-checked against a limit; anything larger takes the shuffle path.
+Broadcasting is left to Spark: a side is broadcast only when its measured size (file
+statistics when planning, shuffle statistics under adaptive execution) is below
+``spark.sql.autoBroadcastJoinThreshold``; anything larger takes the shuffle path. The
+only explicit broadcast is ``attach_scalar``, whose right side is a one-row aggregate.
 """
 
 from __future__ import annotations
