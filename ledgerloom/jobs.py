@@ -257,7 +257,7 @@ def new_subawards(spark: SparkSession, folder: str) -> DataFrame:
     rows = subawards.new_subawards(t.subaward_current, t.subaward_history)
     day = run_date(spark)
     root = output_path(spark, "new_subawards")
-    writers.write_dated_snapshot(rows, root, day)
+    writers.write_dated_snapshot(rows, root, day, subawards.NEW_SUBAWARD_SCHEMA)
     return spark.read.parquet(f"{root}/run_date={day}").select(*subawards.NEW_SUBAWARD_COLUMNS)
 
 
@@ -265,7 +265,7 @@ def new_awards(spark: SparkSession, folder: str) -> DataFrame:
     """New GH awards, appended in log order to the new-awards log; returns this run's rows."""
     t = Tables(spark, folder)
     rows = subawards.new_awards(t.subaward_current, t.subaward_history, run_date(spark))
-    writers.append_rows(subawards.new_awards_log_order(rows), output_path(spark, "new_awards_log"))
+    writers.append_rows(subawards.new_awards_log_order(rows), output_path(spark, "new_awards_log"), subawards.NEW_AWARDS_SCHEMA)
     return rows
 
 

@@ -81,3 +81,13 @@ def relocate(df: DataFrame, names: Sequence[str], before: str | None = None, aft
         i = rest.index(anchor) + (0 if before else 1)
         order = rest[:i] + list(names) + rest[i:]
     return df.select([_q(c) for c in order])
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Ascending sort on ``keys`` with NULLs last, in byte order of text.
+
+    Spark keeps no input order, so a stable sort needs explicit ``tie_breakers`` (for
+    example a row number column); they are sorted the same way after the keys.
+    """
+    _require(df, list(keys) + list(tie_breakers))
+    return df.orderBy(*[_q(k).asc_nulls_last() for k in list(keys) + list(tie_breakers)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import case_rules, contains_text, equals_text, positive
 from ledgerloom.operators.aggregates import count_distinct_with_null, sorted_distinct_text, strict_sum, sum_or_zero
+from ledgerloom.operators.columns import sort_rows
 from ledgerloom.operators.joins import anti_join, left_join, null_safe_join
 from ledgerloom.operators.reshape import unpivot_with_position
 from ledgerloom.sources.tables import AREA_COLUMNS
@@ -134,10 +135,7 @@ def mechanism_rollup(budget_lines: DataFrame, operating_units: DataFrame, partne
 
 def mechanism_rollup_sorted(rollup: DataFrame) -> DataFrame:
     """Publication order of the mechanisms table."""
-    return rollup.orderBy(
-        F.col("operating_unit").asc_nulls_last(), F.col("planning_cycle").asc_nulls_last(),
-        F.col("mechanism_id").asc_nulls_last(),
-    )
+    return sort_rows(rollup, ["operating_unit", "planning_cycle", "mechanism_id"])
 
 
 def tbd_mechanisms_by_cycle(rollup: DataFrame, excluded_cycle: str = "2021 COP", agency: str = "USAID") -> DataFrame:

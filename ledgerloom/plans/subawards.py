@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.expressions import blank_to_null, contains_text, is_true
 from ledgerloom.operators.aggregates import count_distinct_with_null, strict_max, sum_or_zero
+from ledgerloom.operators.columns import sort_rows
 from ledgerloom.operators.joins import anti_join, attach_scalar, null_safe_join
 from ledgerloom.operators.windows import running_totals
 from ledgerloom.sources.tables import SCHEMAS, check_schema
@@ -28,6 +30,14 @@ NEW_SUBAWARD_COLUMNS = [
 SEEN_KEYS = ["subaward_number", "subawardee_name", "subawardee_country_name", "subaward_pop_country_name"]
 AWARD_GROUP = ["cor_aor_name", "managing_organization", "document_number", "obligation_header_description", "vendor_name"]
 NEW_AWARD_COLUMNS = AWARD_GROUP + ["latest_obligation_fy", "date_added"]
+# Fixed schemas of the review snapshot and the new-awards log.
+NEW_SUBAWARD_SCHEMA = T.StructType(
+    [T.StructField(f.name, f.dataType) for f in SCHEMAS["subaward_current"].fields if f.name in NEW_SUBAWARD_COLUMNS]
+)
+NEW_AWARDS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in AWARD_GROUP]
+    + [T.StructField("latest_obligation_fy", T.IntegerType()), T.StructField("date_added", T.StringType())]
+)
 MERGED_COLUMNS = [
     "contract_piid", "subaward_number", "subaward_amount", "subaward_action_date", "subawardee_name",
     "subawardee_country_name", "subaward_pop_country_name", "subaward_description", "source",
@@ -56,7 +66,7 @@ def new_awards(subaward_current: DataFrame, subaward_history: DataFrame, run_dat
 
 def new_awards_log_order(rows: DataFrame) -> DataFrame:
     """Order in which new awards are appended to the log: by officer, then latest year."""
-    return rows.orderBy(F.col("cor_aor_name").asc_nulls_last(), F.col("latest_obligation_fy").asc_nulls_last())
+    return sort_rows(rows, ["cor_aor_name", "latest_obligation_fy"])
 
 
 def subaward_extract_clean(subaward_current: DataFrame) -> DataFrame:
