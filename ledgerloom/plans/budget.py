@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import case_rules, contains_text, equals_text, positive
+from ledgerloom.functions.expressions import case_rules, contains_text, positive
 from ledgerloom.operators.aggregates import count_distinct_with_null, sorted_distinct_text, strict_sum, sum_or_zero
 from ledgerloom.operators.columns import sort_rows
 from ledgerloom.operators.joins import anti_join, left_join, null_safe_join
@@ -189,7 +189,7 @@ def budget_funding_by_unit_cycle(budget_lines: DataFrame) -> DataFrame:
 def local_funding_share(budget_lines: DataFrame, partner_types: DataFrame, local_type: str = "Local") -> DataFrame:
     """Share of planned funding whose mechanism's partner type is local, per cycle and unit."""
     local_keys = (
-        partner_types.where(equals_text("partner_type", local_type)).select(*PARTNER_KEYS).distinct()
+        partner_types.where(F.col("partner_type") == local_type).select(*PARTNER_KEYS).distinct()
         .withColumn("__local", F.lit(True))
     )
     lines = left_join(without_footer(budget_lines), local_keys, PARTNER_KEYS)

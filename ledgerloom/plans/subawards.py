@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.expressions import blank_to_null, contains_text, is_true
+from ledgerloom.functions.expressions import blank_to_null
 from ledgerloom.operators.aggregates import count_distinct_with_null, strict_max, sum_or_zero
 from ledgerloom.operators.columns import sort_rows
 from ledgerloom.operators.joins import anti_join, attach_scalar, null_safe_join
@@ -45,13 +45,17 @@ MERGED_COLUMNS = [
 
 
 def gh_rows(subaward_current: DataFrame) -> DataFrame:
-    """Subaward rows of awards managed by a GH office."""
-    return subaward_current.where(contains_text("managing_organization", GH_MARK))
+    """Subaward rows of awards managed by a GH office.
+
+    Filters are plain predicates (a NULL test drops the row, as required), so Parquet
+    receives them as pushed-down filters.
+    """
+    return subaward_current.where(F.col("managing_organization").contains(GH_MARK))
 
 
 def new_subawards(subaward_current: DataFrame, subaward_history: DataFrame) -> DataFrame:
     """Subawards of multi-office GH awards that the history has not seen; repeats kept."""
-    candidates = gh_rows(subaward_current).where(is_true(F.col("multiple_gh_offices")))
+    candidates = gh_rows(subaward_current).where(F.col("multiple_gh_offices") == F.lit(True))
     seen = subaward_history.select(*SEEN_KEYS).distinct()
     return anti_join(candidates, seen, SEEN_KEYS).select(*NEW_SUBAWARD_COLUMNS)
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.expressions import contains_text, is_true
 from ledgerloom.operators.aggregates import sum_or_zero
 from ledgerloom.operators.joins import anti_join
 from ledgerloom.plans.subawards import GH_MARK, NEW_SUBAWARD_COLUMNS, SEEN_KEYS
@@ -40,7 +39,8 @@ def subaward_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 def novelty_stream(rows: DataFrame, subaward_history: DataFrame) -> DataFrame:
     """Arriving subawards of multi-office GH awards that the history has not seen (repeats kept)."""
-    candidates = rows.where(contains_text("managing_organization", GH_MARK) & is_true(F.col("multiple_gh_offices")))
+    gh = F.col("managing_organization").contains(GH_MARK)
+    candidates = rows.where(gh & (F.col("multiple_gh_offices") == F.lit(True)))
     seen = subaward_history.select(*SEEN_KEYS).distinct()
     return anti_join(candidates, seen, SEEN_KEYS).select(*NEW_SUBAWARD_COLUMNS)
 
