@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import awards, budget, operating_plan, reconciliation, subawards
-from ledgerloom.session import output_path
+from ledgerloom.session import output_path, source_tag
 from ledgerloom.sources import writers
 from ledgerloom.sources.tables import Tables
 
@@ -32,8 +32,9 @@ def run_date(spark: SparkSession) -> str:
     return _dt.datetime.now(_dt.timezone.utc).date().isoformat()
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = writers.overwrite_table(df, output_path(spark, name))
+def _publish(spark: SparkSession, df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a published table (replacing the previous one) and return it as stored."""
+    path = writers.overwrite_table(df, output_path(spark, name, source_tag(folder)))
     return spark.read.parquet(path)
 
 
@@ -53,7 +54,7 @@ def award_office_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Award master with GH office assignment, published as the award reference table."""
     t = Tables(spark, folder)
     master = awards.award_master(t.obligations, t.spsd_areas)
-    return _publish(spark, awards.award_office_assignment(master, t.subaward_history), "award_reference")
+    return _publish(spark, awards.award_office_assignment(master, t.subaward_history), "award_reference", folder)
 
 
 def coding_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,14 +100,14 @@ def mechanism_areas(spark: SparkSession, folder: str) -> DataFrame:
 def budget_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched budget matrix, published as the matrix table."""
     t = Tables(spark, folder)
-    return _publish(spark, budget.budget_matrix(t.budget_lines, t.operating_units, t.partner_types), "budget_matrix")
+    return _publish(spark, budget.budget_matrix(t.budget_lines, t.operating_units, t.partner_types), "budget_matrix", folder)
 
 
 def mechanism_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Mechanism rollup, published sorted as the mechanisms table."""
     t = Tables(spark, folder)
     rollup = budget.mechanism_rollup(t.budget_lines, t.operating_units, t.partner_types)
-    return _publish(spark, budget.mechanism_rollup_sorted(rollup), "mechanisms")
+    return _publish(spark, budget.mechanism_rollup_sorted(rollup), "mechanisms", folder)
 
 
 def tbd_mechanisms_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,7 @@ def plan_status_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def plan_status_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Plan status tracker: the full table is published, the key columns are returned."""
     full = operating_plan.plan_status_tracker_full(_plan_enriched(Tables(spark, folder)))
-    published = _publish(spark, full, "plan_tracker")
+    published = _publish(spark, full, "plan_tracker", folder)
     return published.select(*operating_plan.TRACKER_COLUMNS)
 
 
@@ -200,7 +201,7 @@ def plan_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def plan_rejected_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected IM numbers, written to the quarantine table."""
     rejected = operating_plan.plan_rejected_ids(Tables(spark, folder).plan_lines)
-    return _publish(spark, rejected, "plan_quarantine")
+    return _publish(spark, rejected, "plan_quarantine", folder)
 
 
 def plan_status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +257,7 @@ def new_subawards(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = subawards.new_subawards(t.subaward_current, t.subaward_history)
     day = run_date(spark)
-    root = output_path(spark, "new_subawards")
+    root = output_path(spark, "new_subawards", source_tag(folder))
     writers.write_dated_snapshot(rows, root, day, subawards.NEW_SUBAWARD_SCHEMA)
     return spark.read.parquet(f"{root}/run_date={day}").select(*subawards.NEW_SUBAWARD_COLUMNS)
 
@@ -265,7 +266,8 @@ def new_awards(spark: SparkSession, folder: str) -> DataFrame:
     """New GH awards, appended in log order to the new-awards log; returns this run's rows."""
     t = Tables(spark, folder)
     rows = subawards.new_awards(t.subaward_current, t.subaward_history, run_date(spark))
-    writers.append_rows(subawards.new_awards_log_order(rows), output_path(spark, "new_awards_log"), subawards.NEW_AWARDS_SCHEMA)
+    log = output_path(spark, "new_awards_log", source_tag(folder))
+    writers.append_rows(subawards.new_awards_log_order(rows), log, subawards.NEW_AWARDS_SCHEMA)
     return rows
 
 
@@ -277,7 +279,7 @@ def subaward_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current subawards upserted into the history, written as the merged history table."""
     t = Tables(spark, folder)
     merged = subawards.subaward_history_merge(t.subaward_current, t.subaward_history)
-    return _publish(spark, merged, "subaward_history_merged")
+    return _publish(spark, merged, "subaward_history_merged", folder)
 
 
 def subaward_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ to a fresh local folder when nothing is configured (a local session, as in tests
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -88,6 +89,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *parts])
 
 
+def source_tag(folder: str) -> str:
+    """Short stable name for an input folder, so outputs of different sources never mix."""
+    base = os.path.basename(folder.rstrip("/")) or "root"
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:8]
+    return f"{base}-{digest}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind a ``file:`` or plain path, else None."""
     if path.startswith("file:"):
