@@ -8,8 +8,9 @@ Algorithm: minimum-label propagation with pointer jumping. Every node starts wit
 own id as label. Each round (1) gives every node the smallest label among itself and
 its neighbours and (2) replaces each label by the label of the node it names, which
 roughly halves path lengths. It stops when no label changes. Each round is two joins
-and a partial aggregate; lineage is cut with ``checkpoint()`` every round so the plan
-stays small and a lost executor only recomputes the last round.
+and a partial aggregate; lineage is cut every round with a reliable checkpoint in the
+session's checkpoint folder, so the plan stays small and a lost executor only
+recomputes the last round.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
@@ -26,25 +27,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ``edges`` holds undirected edges as (src, dst) string ids; isolated nodes can be
     given as self-loops.
     """
-    checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    both = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
     for _ in range(max_rounds):
         # (1) smallest label among the node and its neighbours.
         neighbour = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("nl"))
         step = labels.join(neighbour, labels.node == neighbour.a, "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         # (2) pointer jumping: take the label of the node named by the label.
         parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = step.join(parent, step.label == parent.p, "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        jumped = cut_lineage(
+            step.join(parent, step.label == parent.p, "left").select(
+                "node", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
+            )
+        )
+        labels = jumped.select("node", "label")
+        # Labels only decrease, so the fixed point is reached when none changed this round.
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")

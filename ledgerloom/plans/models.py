@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.budget import PARTNER_KEYS, enriched_lines
 from ledgerloom.plans.operating_plan import plan_status_tracker_full
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import materialize
 
 KNOWN_PARTNER_TYPES = ["Local", "International"]
 PARTNER_FEATURES = [
@@ -88,9 +88,8 @@ def fit_partner_type(rows: DataFrame) -> PipelineModel:
 
 def partner_type_model(budget_lines: DataFrame, operating_units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Suggested partner type for mechanisms whose type is TBD or missing."""
-    # Materialized once in the checkpoint folder: fitting and scoring both read it.
-    checkpoint_dir(budget_lines.sparkSession)
-    rows = partner_training_rows(budget_lines, operating_units, partner_types).checkpoint()
+    # Written once to the checkpoint folder: fitting and scoring both read it.
+    rows = materialize(partner_training_rows(budget_lines, operating_units, partner_types), "partner-rows")
     model = fit_partner_type(rows)
     unknown = rows.where(~F.coalesce(F.col("partner_type_from_mech_file").isin(KNOWN_PARTNER_TYPES), F.lit(False)))
     scored = _predicted_label(model, model.transform(_text_features(unknown, PARTNER_FEATURES)), "suggested_partner_type")
@@ -113,8 +112,7 @@ def fit_mechanism_status(rows: DataFrame) -> PipelineModel:
 
 def mechanism_status_model(enriched: DataFrame) -> DataFrame:
     """Suggested final status for plan lines where the rule list resolves none."""
-    checkpoint_dir(enriched.sparkSession)
-    rows = status_rows(enriched).checkpoint()
+    rows = materialize(status_rows(enriched), "status-rows")
     model = fit_mechanism_status(rows)
     open_rows = rows.where(F.col("status_final").isNull())
     scored = _predicted_label(model, model.transform(_text_features(open_rows, STATUS_FEATURES)), "suggested_status")

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session should carry: UTC so dates never shift, AQE so joins and
 # skewed partitions are re-planned from runtime sizes, and streaming state kept in
@@ -69,6 +70,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single time
+    (a reliable RDD checkpoint of an unpersisted plan computes it twice), and the result
+    sits on the shared storage, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the session's checkpoint folder, computed once.
+
+    The plan is cached while the checkpoint is written, so it runs a single time, and
+    the cache is released as soon as the checkpoint files exist. Suited to iterative
+    jobs that cut lineage every round.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def work_dir(spark: SparkSession) -> str:
     """Root folder for published tables, logs and stream checkpoints.
 
