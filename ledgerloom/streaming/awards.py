@@ -54,11 +54,26 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return spark.read.parquet(f"{root}/v={versions[-1]}")
 
 
+def previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
+    """State written by the batch before ``batch_id``.
+
+    Micro-batch ids are consecutive and every batch writes its state, so the predecessor
+    is read directly from ``v=<batch_id - 1>`` without listing older versions; listing
+    is only the fallback for a checkpoint that skipped ids.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{state_root}/v={batch_id - 1}")
+    except AnalysisException:
+        return latest_version(spark, state_root, below=batch_id)
+
+
 def merge_batch(batch: DataFrame, batch_id: int, state_root: str, table_root: str, spsd_areas: DataFrame) -> None:
     """Merge one obligation batch into the line state and rewrite the award master version."""
     spark = batch.sparkSession
     rows = first_source_rows(batch)
-    previous = latest_version(spark, state_root, below=batch_id)
+    previous = previous_state(spark, state_root, batch_id)
     merged = rows if previous is None else first_source_rows(previous.unionByName(rows, allowMissingColumns=True))
     merged.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
     state = spark.read.parquet(f"{state_root}/v={batch_id}")
