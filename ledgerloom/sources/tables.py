@@ -7,6 +7,8 @@ check a landed extract before any report trusts it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,12 +79,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already read and checked in this process, by table path and file fingerprint.
+_CHECKED: dict[tuple[str, tuple | None], T.StructType] = {}
+
+
+def _fingerprint(path: str) -> tuple | None:
+    """Size and modification time of a local file or folder; None for remote storage."""
+    from ledgerloom.session import local_path
+
+    local = local_path(path)
+    if local is None or not os.path.exists(local):
+        return None
+    st = os.stat(local)
+    return (st.st_size, st.st_mtime_ns)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; known tables are checked against their schema."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet``; known tables are checked against their schema.
+
+    The schema found on the first read is remembered for the same unchanged path, so
+    later reads skip Spark's schema inference and read with that exact schema.
+    """
+    path = table_path(folder, name)
+    key = (path, _fingerprint(path))
+    if key in _CHECKED:
+        return spark.read.schema(_CHECKED[key]).parquet(path)
+    df = spark.read.parquet(path)
     expected = SCHEMAS.get(name)
     if expected is not None:
         check_schema(df, expected, name)
+    _CHECKED[key] = df.schema
     return df
 
 
