@@ -387,3 +387,13 @@ def mechanism_area_funding(spark: SparkSession, folder: str) -> DataFrame:
 def award_register_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return awards.award_register_drift(awards.award_master(t.obligations, t.spsd_areas), t.award_register)
+
+
+def award_entity_obligations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return awards.award_entity_obligations(t.obligations, t.spsd_areas)
+
+
+def subaward_officer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return subawards.subaward_officer_mismatch(t.subaward_current, t.subaward_history)

@@ -268,3 +268,18 @@ def award_register_drift(master: DataFrame, award_register: DataFrame) -> DataFr
         (~F.col("register_organization").eqNullSafe(F.col("master_organization"))).alias("organization_differs"),
     )
     return out.where(~F.col("in_master") | F.col("vendor_differs") | F.col("organization_differs"))
+
+
+def award_entity_obligations(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
+    """Obligated dollars per owning office (area entity) and original fiscal year.
+
+    Lines exported by both extracts count once. A line whose area maps to two offices
+    counts for each of them; unmapped areas form the NULL office group.
+    """
+    lines = distinct_lines(obligations).withColumn("spsd_area", area_name())
+    mapped = left_join(lines, spsd_areas.select("spsd_area", "spsd_area_entity"), ["spsd_area"])
+    return mapped.groupBy("spsd_area_entity", "original_fy").agg(
+        F.count_distinct("document_number").alias("n_awards"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("obligated_amount").alias("obligated"),
+    )

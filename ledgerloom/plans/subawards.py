@@ -338,3 +338,26 @@ def subawardee_award_components(subaward_current: DataFrame) -> DataFrame:
     )
     sizes = award_labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return award_labels.join(sizes, "component").select("document_number", "component", "component_size")
+
+
+def subaward_officer_mismatch(subaward_current: DataFrame, subaward_history: DataFrame) -> DataFrame:
+    """Awards whose officers in the current file differ from the officers the history records.
+
+    Per award present in both files, the distinct non-NULL officer names of each side
+    (a handful per award) are compared as sets; awards whose sets differ are listed with
+    both sets sorted and joined by '; '.
+    """
+    current = subaward_current.groupBy("document_number").agg(
+        F.sort_array(F.collect_set("cor_aor_name")).alias("__c")
+    )
+    history = subaward_history.groupBy(F.col("contract_piid").alias("document_number")).agg(
+        F.sort_array(F.collect_set("cto_aor_person_nm")).alias("__h")
+    )
+    both = current.join(history, ["document_number"], "inner").where(F.col("__c") != F.col("__h"))
+    return both.select(
+        "document_number",
+        F.array_join("__c", "; ").alias("current_officers"),
+        F.array_join("__h", "; ").alias("history_officers"),
+        F.size(F.array_except("__c", "__h")).alias("n_only_current"),
+        F.size(F.array_except("__h", "__c")).alias("n_only_history"),
+    )
