@@ -6,9 +6,9 @@ master row per award (officer, vendor, entity list, multi-entity flag, as-of dat
 The subaward history then adds which GH office manages the award, and the earlier
 manual coding is audited against the result.
 
-Input order matters for "first" rows: extract HL comes before GH, then ``row_no``,
-packed into one long. Each first-row choice is a mergeable ``min``, so a heavy award
-is reduced on every partition instead of being sorted in one task.
+Input order matters for "first" rows: extract HL comes before GH, then ``row_no``.
+Each first-row choice is a mergeable ``min``, so a heavy award is reduced on every
+partition instead of being sorted in one task.
 """
 
 from __future__ import annotations
@@ -48,17 +48,9 @@ CROSS_CUTTING_CODES = ["CII", "PPP", "OCS", "OHS", "PDMS"]
 ID_DIVISION_PATTERN = "pmi|tb|ntd|ghs"
 
 
-# Row numbers stay below 2**48, so (extract rank, row_no) packs into one long.
-_ROW_BITS = 48
-
-
-def input_order():
-    """Order of obligation rows as one long: extract HL first, then GH, then others; then row_no.
-
-    A single long keeps first-seen aggregates on the hash-aggregate path.
-    """
-    rank = F.when(F.col("extract") == "HL", 0).when(F.col("extract") == "GH", 1).otherwise(2).cast("long")
-    return F.shiftleft(rank, _ROW_BITS) + F.col("row_no")
+def extract_rank():
+    """Rank of an obligation row's extract: HL first, then GH, then any other extract."""
+    return F.when(F.col("extract") == "HL", 0).when(F.col("extract") == "GH", 1).otherwise(2)
 
 
 def keyed_lines(obligations: DataFrame) -> DataFrame:
@@ -79,8 +71,23 @@ def obligation_areas(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame
 
 
 def first_seen_lines(obligations: DataFrame) -> DataFrame:
-    """Distinct keyed obligation lines with the input order of their first source row."""
-    return keyed_lines(obligations).groupBy(*LINE_COLUMNS).agg(F.min(input_order()).alias("first_seen"))
+    """Distinct keyed obligation lines with the input order of their first source row.
+
+    ``first_seen`` is the struct (extract rank, row_no). The raw rows are reduced with
+    one plain ``min(row_no)`` per extract rank, which stays on the hash-aggregate path
+    for any row numbers; the struct is built from those minimums afterwards.
+    """
+    rank = extract_rank()
+    mins = keyed_lines(obligations).groupBy(*LINE_COLUMNS).agg(
+        *[F.min(F.when(rank == r, F.col("row_no"))).alias(f"__m{r}") for r in (0, 1, 2)]
+    )
+    first = F.coalesce(
+        *[
+            F.when(F.col(f"__m{r}").isNotNull(), F.struct(F.lit(r).alias("extract_rank"), F.col(f"__m{r}").alias("row_no")))
+            for r in (0, 1, 2)
+        ]
+    )
+    return mins.select(*LINE_COLUMNS, first.alias("first_seen"))
 
 
 def _area_lines(lines: DataFrame, spsd_areas: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.awards import LINE_COLUMNS, award_master
+from ledgerloom.plans.awards import LINE_COLUMNS, award_master, extract_rank
 from ledgerloom.sources.tables import SCHEMAS
 
 SOURCE_FIELDS = ["extract", "row_no", "report_parameter"]
@@ -29,7 +29,7 @@ SOURCE_FIELDS = ["extract", "row_no", "report_parameter"]
 
 def first_source_rows(obligations: DataFrame) -> DataFrame:
     """One row per distinct line: the line columns plus its first source row's extract, row_no and parameter."""
-    rank = F.when(F.col("extract") == "HL", 0).when(F.col("extract") == "GH", 1).otherwise(2)
+    rank = extract_rank()
     first = obligations.groupBy(*LINE_COLUMNS).agg(
         F.min(F.struct(rank.alias("r"), F.col("row_no"), F.col("extract"), F.col("report_parameter"))).alias("__f")
     )

@@ -75,7 +75,7 @@ def test_entity_list_cleanup_matches_published_text(spark):
         ("D", "d", 1, "MENA"), ("D", "d", 2, "TB"),
     ]
     df = spark.createDataFrame(rows, "document_number string, obligation_header_description string, o int, spsd_area_entity string")
-    df = df.withColumn("first_seen", F.col("o").cast("long"))
+    df = df.withColumn("first_seen", F.struct(F.lit(0).alias("extract_rank"), F.col("o").cast("long").alias("row_no")))
     got = {r.document_number: r.spsd_area_entities for r in awards.entity_summary(df).collect()}
     assert got == {"A": "TB", "B": "; TB", "C": "", "D": "ME; TB"}
 
@@ -214,3 +214,23 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         assert n == len(vals)
         for q, p in zip(qs, (0.25, 0.5, 0.75)):
             assert abs(q - float(np.quantile(vals, p))) <= 1e-6 * max(1.0, abs(q))
+
+
+def test_award_master_first_row_with_extreme_row_numbers(spark):
+    from ledgerloom.sources.tables import SCHEMAS
+
+    # Made-up obligation lines: GH has the smallest row number, but HL always comes first.
+    base = dict(vendor_name="V", program_area="HL.1", program_area_name="HIV/AIDS", cor_aor_name="C", contact="x",
+                obligation_header_description="d", equivalent_spsd_area_code=None, original_fy=2022, obligated_amount=1.0,
+                report_parameter="6/28/2023 4:12:45 PM")
+    rows = [
+        dict(base, row_no=-5, extract="GH", document_number="A1", managing_organization="GH/late"),
+        dict(base, row_no=2**60, extract="HL", document_number="A1", managing_organization="GH/first"),
+        dict(base, row_no=2**61, extract="HL", document_number="A1", managing_organization="GH/second"),
+    ]
+    names = [f.name for f in SCHEMAS["obligations"].fields]
+    obligations = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], SCHEMAS["obligations"])
+    areas = spark.createDataFrame([("HL.1 HIV/AIDS", "OHA")], SCHEMAS["spsd_areas"])
+    got = awards.award_master(obligations, areas).collect()
+    assert [(r.document_number, r.managing_organization, r.spsd_area_entities) for r in got] == [("A1", "GH/first", "OHA")]
+    assert got[0].as_of_date == dt.date(2023, 6, 28)
