@@ -82,17 +82,30 @@ def _unit_hash(cols: Sequence[Column], seed: int) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, chunk: int = 100_000) -> DataFrame:
     """Keep each row independently with probability ``fraction``; repeated rows are separate trials.
 
     Identical rows are counted once (a partial aggregate), and copy ``i`` of a row is kept
     when the hash of (row, i, seed) falls below ``fraction``. The result does not depend
-    on partitioning, task retries or row order.
+    on partitioning, task retries or row order. Copy numbers of a row repeated more than
+    ``chunk`` times are generated in chunks spread over tasks, so a heavily repeated row
+    is not expanded by a single task.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__copy"))
-    keys = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols] + [F.col("__copy")]
+    small = counted.where(F.col("__copies") <= chunk).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__copy")
+    )
+    pieces = counted.where(F.col("__copies") > chunk).select(
+        *cols, "__copies",
+        F.explode(F.sequence(F.lit(0), ((F.col("__copies") - 1) / chunk).cast("long"))).alias("__chunk"),
+    )
+    pieces = pieces.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("__chunk")))
+    first = F.col("__chunk") * chunk + 1
+    last = F.least(F.col("__copies"), (F.col("__chunk") + 1) * chunk)
+    large = pieces.select(*cols, F.explode(F.sequence(first, last)).alias("__copy"))
+    copies = small.unionByName(large)
+    keys = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols] + [F.col("__copy").cast("long")]
     return copies.where(_unit_hash(keys, seed) < fraction).select(*cols)

@@ -145,3 +145,14 @@ def test_subawardee_award_components_match_union_find(spark, folder_name):
     comp = {d[2:]: roots[d][2:] for d in roots if d.startswith("A:")}
     sizes = Counter(comp.values())
     assert got == {d: (c, sizes[c]) for d, c in comp.items()}
+
+
+def test_sample_of_a_heavily_repeated_row_is_split_into_chunks(spark):
+    # One made-up value repeated 25,000 times, cut into chunks of 1,000 copies.
+    df = spark.createDataFrame([("hot",)] * 25000 + [("cold",)] * 10, "v string")
+    kept = bernoulli_sample(df, 0.2, 9, chunk=1000)
+    n = kept.where("v = 'hot'").count()
+    assert abs(n - 5000) <= 4 * math.sqrt(25000 * 0.2 * 0.8)
+    again = bernoulli_sample(df.repartition(5), 0.2, 9, chunk=1000).where("v = 'hot'").count()
+    assert again == n
+    assert bernoulli_sample(df, 0.2, 9).where("v = 'hot'").count() == n
