@@ -2,9 +2,9 @@
 
 A window partitioned by a key sends all of that key's rows to one task. When one key
 can hold a third of a table that task cannot finish, so the operators here replace the
-window with aggregates plus a join back (``flag_duplicate_keys``), or split the ordered
-running total into levels whose windows only see pre-aggregated rows
-(``running_totals``). ``exact_quantiles`` builds exact ranks on the same levels.
+window with aggregates plus a join back (``flag_duplicate_keys``), or compute ordered
+running totals per range partition plus offsets (``running_totals``).
+``exact_quantiles`` builds exact ranks the same way.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import null_safe_join
+from ledgerloom.session import cut_lineage
 
 
 def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], flag: str = "dup") -> DataFrame:
@@ -39,67 +40,43 @@ def running_totals(
     amount: str,
     position: str = "position",
     total: str = "cumulative_amount",
+    partitions: int | None = None,
 ) -> DataFrame:
     """1-based position and inclusive running sum of ``amount`` per ``group`` in ``order``.
 
-    ``df`` rows must be distinct on (group, *order) — they are the sort keys. The
-    ordering is ascending with NULLs last on each order column; a NULL amount adds 0.
+    ``df`` rows must be distinct on (group, *order); the ordering is ascending with NULLs
+    last on each column, and a NULL amount adds 0.
 
-    Instead of one window over all rows of a group, level ``i`` aggregates rows to
-    (group, order[:i+1]) and runs a window over (group, order[:i]) on those aggregates.
-    The first level's window only sees the distinct values of the first order column per
-    group (for example the action dates of one award), so a group with billions of rows
-    is split across tasks by its finer keys. Offsets from each level are joined back on
-    the compound keys, which hash-distribute the heavy group.
+    A window over a whole group would send a heavy group to one task. Instead the rows
+    are range-partitioned on (group, *order) — the sampled range bounds split a heavy
+    group across tasks by its own sort keys — and checkpointed, which fixes each row's
+    range partition. Ranks and sums are taken within each (range partition, group),
+    and the counts and sums of a group's earlier range partitions (a table with at most
+    one row per group and partition) are added as offsets. Every window therefore holds
+    at most one range partition.
     """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = F.coalesce(F.col(amount), F.lit(0.0))
-    levels = list(order)
-    offsets: list[DataFrame] = []
-    for i in range(len(levels) - 1):
-        prefix = levels[:i]
-        key = levels[: i + 1]
-        agg = df.groupBy(group, *key).agg(F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__s"))
-        w = (
-            Window.partitionBy(group, *prefix)
-            .orderBy(*_ordered([levels[i]]))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        agg = agg.select(
-            group,
-            *key,
-            F.coalesce(F.sum("__c").over(w), F.lit(0)).alias(f"__bc{i}"),
-            F.coalesce(F.sum("__s").over(w), F.lit(0.0)).alias(f"__bs{i}"),
-        )
-        offsets.append(agg)
-    last = levels[:-1]
-    w = Window.partitionBy(group, *last).orderBy(*_ordered([levels[-1]]))
-    out = df.select(
+    keys = _ordered([group, *order])
+    ranged = cut_lineage(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()))
+    segments = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__s"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select(
+        group, "__part",
+        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__bc"),
+        F.coalesce(F.sum("__s").over(before), F.lit(0.0)).alias("__bs"),
+    )
+    within = Window.partitionBy("__part", group).orderBy(*_ordered(order))
+    detail = ranged.select(
         "*",
-        F.row_number().over(w).alias("__rn"),
-        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__rs"),
+        F.row_number().over(within).alias("__rn"),
+        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("__rs"),
     )
-    for i, off in enumerate(offsets):
-        out = null_safe_join(out, off, [group, *levels[: i + 1]], "left")
-    pos = F.col("__rn")
-    tot = F.col("__rs")
-    for i in range(len(offsets)):
-        pos = pos + F.col(f"__bc{i}")
-        tot = tot + F.col(f"__bs{i}")
-    helpers = ["__rn", "__rs"] + [f"__bc{i}" for i in range(len(offsets))] + [f"__bs{i}" for i in range(len(offsets))]
-    return out.withColumn(position, pos.cast("long")).withColumn(total, tot).drop(*helpers)
-
-
-def _radix_keys(value: Column) -> list[Column]:
-    """Order-preserving coarse keys of a finite double: sign and binary exponent, then
-    the value scaled to keep its top 10 and 20 significant bits. Within one parent key a
-    child key takes at most about 2**11 values, so every window below stays small."""
-    ax = F.abs(value)
-    e = F.when(ax > 0, F.floor(F.log2(ax))).otherwise(F.lit(0)).cast("long")
-    sign = F.signum(value).cast("long")
-    k1 = sign * (e + F.lit(2000))
-    k2 = F.floor(value / F.pow(F.lit(2.0), (e - 10).cast("double"))).cast("long")
-    k3 = F.floor(value / F.pow(F.lit(2.0), (e - 20).cast("double"))).cast("long")
-    return [k1, k2, k3]
+    out = null_safe_join(detail, offsets, [group, "__part"], "left")
+    return out.withColumn(position, (F.col("__rn") + F.col("__bc")).cast("long")).withColumn(
+        total, F.col("__rs") + F.col("__bs")
+    ).drop("__part", "__rn", "__rs", "__bc", "__bs")
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequence[float]) -> DataFrame:
@@ -107,16 +84,14 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: Sequen
 
     Quantile ``p`` of ``n`` sorted values is taken at 0-based position ``p * (n - 1)``.
     NULL and non-finite values are ignored. Ranks come from ``running_totals`` over the
-    value's radix keys, so a group holding most of the rows is spread over many small
-    windows instead of being sorted or collected in one task. Output columns: ``group``,
+    distinct values and their counts, so a group holding most of the rows is spread over
+    range partitions instead of being sorted or collected in one task. Output columns: ``group``,
     ``n`` and ``q0``, ``q1``, ... in the order of ``probabilities``.
     """
     v = F.col(value)
     finite = df.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     counts = finite.groupBy(group, value).agg(F.count(F.lit(1)).cast("double").alias("__w"))
-    keys = _radix_keys(F.col(value))
-    keyed = counts.select(group, value, "__w", *[k.alias(f"__k{i}") for i, k in enumerate(keys)])
-    ranked = running_totals(keyed, group, ["__k0", "__k1", "__k2", value], "__w", position="__pos", total="__cum")
+    ranked = running_totals(counts, group, [value], "__w", position="__pos", total="__cum")
     ranked = ranked.select(group, value, (F.col("__cum") - F.col("__w")).alias("__start"), F.col("__cum").alias("__end"))
     sizes = counts.groupBy(group).agg(F.sum("__w").cast("long").alias("n"))
     wanted = F.array(

@@ -234,3 +234,17 @@ def test_award_master_first_row_with_extreme_row_numbers(spark):
     got = awards.award_master(obligations, areas).collect()
     assert [(r.document_number, r.managing_organization, r.spsd_area_entities) for r in got] == [("A1", "GH/first", "OHA")]
     assert got[0].as_of_date == dt.date(2023, 6, 28)
+
+
+def test_running_totals_split_a_single_heavy_group(spark):
+    # One made-up award holds every row; range partitions cut it into several tasks.
+    rows = [("A", dt.date(2023, 1, 1 + d % 28), f"S{d:04d}", float(d % 7) if d % 11 else None) for d in range(500)]
+    df = spark.createDataFrame(rows, "g string, d date, s string, a double")
+    out = running_totals(df, "g", ["d", "s", "a"], "a", partitions=6)
+    got = sorted((r.position, r.cumulative_amount) for r in out.collect())
+    ordered = sorted(rows, key=lambda r: (r[1], r[2]))
+    want, acc = [], 0.0
+    for i, r in enumerate(ordered, start=1):
+        acc += r[3] or 0.0
+        want.append((i, acc))
+    assert got == want
