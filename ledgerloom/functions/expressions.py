@@ -112,12 +112,6 @@ def _sql_name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
-def not_nan(c: ColumnOrName) -> Column:
-    """NULL for NaN so that comparisons follow missing-value rules (Spark has NaN > 0 true)."""
-    c = col(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def positive(c: ColumnOrName) -> Column:
     """TRUE when a number is greater than zero; NULL and NaN are not positive."""
     c = col(c)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ledgerloom.plans.subawards import subaward_extract_clean
 from ledgerloom.sources.delimited import read_delimited, rejected_values
