@@ -2,7 +2,8 @@
 
 All of these are built from Spark's own functions, so they stay inside whole-stage
 code generation. Where the reports' semantics differ from Spark's defaults the
-function name says so (``strict``, ``never_null``, ``na_text``).
+function says so: ``if_else_strict`` keeps NULL tests NULL, ``in_list`` and
+``contains_text`` are never NULL, ``na_text`` prints NULL as NA.
 """
 
 from __future__ import annotations

@@ -248,3 +248,13 @@ def test_running_totals_split_a_single_heavy_group(spark):
         acc += r[3] or 0.0
         want.append((i, acc))
     assert got == want
+
+
+def test_strict_if_else_and_text_suffix(spark):
+    from ledgerloom.functions.expressions import if_else_strict, in_list, suffix
+
+    df = spark.createDataFrame([(True, "travel_2023-06-30"), (False, "ab"), (None, None)], "t boolean, s string")
+    rows = df.select(
+        if_else_strict(F.col("t"), "yes", "no").alias("c"), suffix("s", 10).alias("x"), in_list("s", ["ab"]).alias("i")
+    ).collect()
+    assert [(r.c, r.x, r.i) for r in rows] == [("yes", "2023-06-30", False), ("no", "ab", True), (None, None, False)]
