@@ -1,16 +1,17 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Used to group awards that share subawardees. The graph is kept bipartite (award nodes
-and subawardee nodes) instead of listing every pair of awards that share a subawardee,
-which would be quadratic in the awards of a popular subawardee.
-
-Algorithm: minimum-label propagation with pointer jumping. Every node starts with its
-own id as label. Each round (1) gives every node the smallest label among itself and
-its neighbours and (2) replaces each label by the label of the node it names, which
-roughly halves path lengths. It stops when no label changes. Each round is two joins
-and a partial aggregate; lineage is cut every round with a reliable checkpoint in the
-session's checkpoint folder, so the plan stays small and a lost executor only
-recomputes the last round.
+Callers keep the graph sparse: things that share a value are linked to a node for that
+value, or to one of their number, and never pairwise.
+
+Algorithm: contraction. Each round every remaining node picks the neighbour that comes
+first in a shuffled order (a hash of the id and the round), the links so chosen are
+followed to their end, and every edge is redrawn between those ends. Loops and repeated
+edges go. At least half of the nodes that still have edges disappear per round, so any
+graph of n nodes ends within log2(n) rounds, long chains included, and the shuffled order
+keeps the chosen links short. At last each node gets the smallest id of its component.
+
+A node can have a large share of all edges. What joins such edges is written out first, one
+row per node, so adaptive execution can split the hot node's edges over tasks.
 """
 
 from __future__ import annotations
@@ -18,35 +19,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import cut_lineage
+from ledgerloom.session import materialize
+
+
+def _follow(links: DataFrame, via: DataFrame) -> DataFrame:
+    """``links`` (node, root) with each root replaced by the root that ``via`` gives it."""
+    step = via.select(F.col("node").alias("_at"), F.col("root").alias("_next"))
+    return links.join(step, links.root == step["_at"], "left").select(
+        "node", F.coalesce("_next", "root").alias("root")
+    )
+
+
+def _roots(edges: DataFrame, turn: int) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b; both directions given)."""
+    order = F.xxhash64(F.col("b"), F.lit(turn))
+    picked = materialize(
+        edges.groupBy(F.col("a").alias("node")).agg(F.min_by("b", F.struct(order, F.col("b"))).alias("root")), "graph-picks"
+    )
+    # Two nodes that picked each other are the end of their links; the smaller one is the root.
+    back = picked.select(F.col("node").alias("_at"), F.col("root").alias("_back"))
+    links = picked.join(back, picked.root == back["_at"]).select(
+        "node", F.when((F.col("_back") == F.col("node")) & (F.col("node") < F.col("root")), F.col("node")).otherwise(F.col("root")).alias("root")
+    )
+    while True:
+        links = materialize(links, "graph-links")
+        twice = _follow(links, links)
+        on = twice.select("node", F.col("root").alias("_on"))
+        if links.join(on, "node").where("root != _on").isEmpty():
+            return links
+        links = _follow(twice, twice)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its component: (node, component).
 
-    ``edges`` holds undirected edges as (src, dst) string ids; isolated nodes can be
-    given as self-loops.
+    ``edges`` holds undirected edges as (src, dst) ids of one type; a node without
+    neighbours can be given as an edge to itself. Edges with a NULL end are ignored.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    for _ in range(max_rounds):
-        # (1) smallest label among the node and its neighbours.
-        neighbour = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("nl"))
-        step = labels.join(neighbour, labels.node == neighbour.a, "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # (2) pointer jumping: take the label of the node named by the label.
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = cut_lineage(
-            step.join(parent, step.label == parent.p, "left").select(
-                "node", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
-            )
-        )
-        labels = jumped.select("node", "label")
-        # Labels only decrease, so the fixed point is reached when none changed this round.
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = e.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    both = e.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+    rest = materialize(both.select("e.*").where("a != b").distinct(), "graph-edges")
+    found = materialize(nodes.select("node", F.col("node").alias("root")), "graph-nodes")
+    turn = 0
+    while not rest.isEmpty():
+        roots = _roots(rest, turn)
+        found = materialize(_follow(found, roots), "graph-nodes")
+        half = _follow(rest.select(F.col("b").alias("node"), F.col("a").alias("root")), roots)
+        full = _follow(half.select(F.col("root").alias("node"), F.col("node").alias("root")), roots)
+        rest = materialize(full.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b").distinct(), "graph-edges")
+        turn += 1
+    least = materialize(found.groupBy("root").agg(F.min("node").alias("component")), "graph-components")
+    return found.join(least, "root").select("node", "component")

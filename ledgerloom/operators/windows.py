@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import null_safe_join
-from ledgerloom.session import cut_lineage
+from ledgerloom.session import materialize
 
 
 def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], flag: str = "dup") -> DataFrame:
@@ -59,7 +59,7 @@ def running_totals(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = F.coalesce(F.col(amount), F.lit(0.0))
     keys = _ordered([group, *order])
-    ranged = cut_lineage(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()), "ranges")
     segments = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__s"))
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.select(

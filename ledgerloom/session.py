@@ -56,18 +56,22 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a new local folder only when none is set."""
+    """The folder for intermediate tables that all executors share.
+
+    It is the one that the session names in ``spark.checkpoint.dir``. Only a local session
+    without that setting gets a new local folder; on a cluster executors would not see it.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    local = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    if not configured:
+        if not (sc.master or "").startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -83,20 +87,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the session's checkpoint folder, computed once.
-
-    The plan is cached while the checkpoint is written, so it runs a single time, and
-    the cache is released as soon as the checkpoint files exist. Suited to iterative
-    jobs that cut lineage every round.
-    """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def work_dir(spark: SparkSession) -> str:
     """Root folder for published tables, logs and stream checkpoints.
 
