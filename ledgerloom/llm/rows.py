@@ -22,6 +22,14 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
 
 
+def bounded_broadcast(small: DataFrame) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else as it is.
+
+    It is counted here, so it should be written out already, and its rows should be short.
+    """
+    return F.broadcast(small) if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else small
+
+
 def join_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents with findings that carry (doc_id, text_key, ...), at most one per row.
 
@@ -29,7 +37,6 @@ def join_findings(documents: DataFrame, findings: DataFrame, how: str = "left")
     ``BROADCAST_ROWS`` rows. Its columns must not clash with those of the documents.
     """
     found = findings.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
-    if found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
+    found = bounded_broadcast(found)
     same = documents["doc_id"].cast("long").eqNullSafe(found["_doc_id"]) & (text_key() == found["_text_key"])
     return documents.join(found, same, how).drop("_doc_id", "_text_key")
