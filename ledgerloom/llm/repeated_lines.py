@@ -5,7 +5,7 @@ occurs earlier (in a document with a smaller id, or further up in the same one)
 repeated; all lines that repeated windows cover are removed. Single lines that recur on
 their own stay, as headings and table rules do.
 
-Lines are compared without white space, and blank lines are no lines: they count towards no
+Lines are compared without the white space around them, and blank lines are no lines: they count towards no
 window and go only where they lie within a removed passage.
 
 Rows: documents with fewer than three lines, and missing or empty texts, stay as they are.
@@ -46,7 +46,8 @@ def line_windows(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tv.chunks(batches):
             starts, inked, at, inked_at = _inked_lines(data, offsets)
-            hashes = tv.grams(tv.hash_pieces(data, starts, INK, fold=False)[inked], WINDOW)
+            ink = np.flatnonzero(INK[data])  # a line's hash starts at its first visible character
+            hashes = tv.grams(tv.hash_pieces(data, ink[np.searchsorted(ink, starts[inked])], INK, fold=False), WINDOW)
             if not len(hashes):
                 continue
             lines = np.flatnonzero(inked)

@@ -248,6 +248,12 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
     )
     near = materialize(near.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), joined.alias("spans")), "candidate-spans")
     passages = texts.join(bounded_broadcast(near), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).drop("_id", "_key")
+    # Equal rows are one document: only one of them may stand in a shard.
+    copies = materialize(texts.groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "equal-rows")
+    if not copies.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+        once = passages.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+        passages = passages.join(copies, same, "left_anti").unionByName(once)
     shards = materialize(passages.mapInArrow(_shard(length), RUNS + ", key long, bytes binary"), "shards")
     rest = shards.where("key IS NOT NULL").dropDuplicates(["doc_id", "text_key", "start"]).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
     return shards.where("key IS NULL").select("doc_id", "text_key", "start", "n").unionByName(rest.mapInArrow(_merge(length), RUNS))
