@@ -27,8 +27,11 @@ def _trimmed(c: ColumnOrName) -> Column:
 
 
 def _as_decimal(text: Column) -> Column:
-    # 38 digits with 10 after the point: anything that does not fit is far out of range.
-    return text.try_cast("decimal(38,10)")
+    """The number without its fraction; NULL for what is no number or far out of range."""
+    # Casting rounds what does not fit behind the point, so a plain fraction is cut from the text.
+    whole = F.regexp_replace(text, r"[.][0-9]*$", "")
+    plain = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole).try_cast("decimal(38,0)")
+    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,27)")).otherwise(plain)
 
 
 def parse_int_lenient(c: ColumnOrName) -> Column:

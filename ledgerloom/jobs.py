@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import awards, budget, operating_plan, reconciliation, subawards
-from ledgerloom.session import output_path, source_tag
+from ledgerloom.session import materialize, output_path, source_tag
 from ledgerloom.sources import writers
 from ledgerloom.sources.tables import Tables
 
@@ -59,9 +59,7 @@ def award_office_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def coding_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    master = awards.award_master(t.obligations, t.spsd_areas)
-    assignment = awards.award_office_assignment(master, t.subaward_history)
-    return awards.coding_audit(assignment, t.award_register)
+    return awards.coding_audit(awards.award_master(t.obligations, t.spsd_areas), t.award_register)
 
 
 def report_as_of_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +105,8 @@ def mechanism_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Mechanism rollup, published sorted as the mechanisms table."""
     t = Tables(spark, folder)
     rollup = budget.mechanism_rollup(t.budget_lines, t.operating_units, t.partner_types)
-    return _publish(spark, budget.mechanism_rollup_sorted(rollup), "mechanisms", folder)
+    published = _publish(spark, budget.mechanism_rollup_sorted(rollup), "mechanisms", folder)
+    return budget.mechanism_rollup_sorted(published)  # files are read back in no order
 
 
 def tbd_mechanisms_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +209,7 @@ def plan_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tbd_mechanisms_by_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return operating_plan.tbd_mechanisms_by_unit(_plan_enriched(Tables(spark, folder)))
+    return operating_plan.tbd_mechanisms_by_unit(_plan_flagged(Tables(spark, folder)))
 
 
 def cross_bureau_overrides(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,10 +264,10 @@ def new_subawards(spark: SparkSession, folder: str) -> DataFrame:
 def new_awards(spark: SparkSession, folder: str) -> DataFrame:
     """New GH awards, appended in log order to the new-awards log; returns this run's rows."""
     t = Tables(spark, folder)
-    rows = subawards.new_awards(t.subaward_current, t.subaward_history, run_date(spark))
+    rows = materialize(subawards.new_awards(t.subaward_current, t.subaward_history, run_date(spark)), "new-awards")
     log = output_path(spark, "new_awards_log", source_tag(folder))
     writers.append_rows(subawards.new_awards_log_order(rows), log, subawards.NEW_AWARDS_SCHEMA)
-    return rows
+    return subawards.new_awards_log_order(rows)
 
 
 def subaward_extract_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,8 +375,7 @@ def vendor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return entities.vendor_entity_resolution(
-        t.obligations, t.award_register, t.subaward_history, t.subaward_current, t.partner_types
-    )
+        t.obligations, t.award_register, t.subaward_history, t.subaward_current, t.partner_types, t.budget_lines, t.plan_lines)
 
 
 def mechanism_area_funding(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.graph import connected_components
 
 # Accented Latin letters and their plain forms, position by position.
 ACCENTED = "àáâãäåāçćčèéêëēęěìíîïīñńňòóôõöøōùúûüūýÿšžł"
@@ -32,8 +31,9 @@ PLACEHOLDERS = ["na", "n a", "tbd", "none", "unknown", "to be determined"]
 def canonical_name(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     text = F.translate(F.lower(c), ACCENTED, PLAIN)
+    text = F.regexp_replace(text, r"\p{M}+", "")  # accents that are characters of their own
     text = F.regexp_replace(text, "&", " and ")
-    text = F.regexp_replace(text, r"[^a-z0-9 ]+", " ")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N} ]+", " ")
     words = F.filter(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "), lambda w: (w != "") & ~w.isin(LEGAL_FORMS))
     return F.array_join(words, " ")
 
@@ -56,30 +56,23 @@ def resolve_entities(occurrences: DataFrame) -> DataFrame:
     names = (
         occurrences.groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("source").alias("n_sources"))
         .withColumn("canonical_name", canonical_name("name"))
+        # A name without any letter or digit, or of legal forms only, stands for itself.
+        .withColumn("canonical_name", F.when(F.col("canonical_name") == "", F.lower(F.trim("name"))).otherwise(F.col("canonical_name")))
         .where((F.col("canonical_name") != "") & ~F.col("canonical_name").isin(PLACEHOLDERS))
+        .withColumn("entity", sorted_words(F.col("canonical_name")))
     )
-    node = F.concat(F.lit("N:"), F.col("name"))
-    edges = names.select(node.alias("src"), F.concat(F.lit("K:"), "canonical_name").alias("dst")).unionByName(
-        names.select(node.alias("src"), F.concat(F.lit("W:"), sorted_words(F.col("canonical_name"))).alias("dst"))
-    )
-    labels = connected_components(edges).where(F.col("node").startswith("N:")).select(
-        F.expr("substring(node, 3)").alias("name"), "component"
-    )
-    named = names.join(labels, "name")
     # Most frequent spelling, ties by code point: a mergeable min, so a large entity is
     # reduced map-side rather than sorted in one task.
-    best = named.groupBy("component").agg(F.min(F.struct((-F.col("n_rows")).alias("k"), F.col("name"))).alias("__b")).select(
-        "component", F.col("__b.name").alias("entity_name")
-    )
-    out = named.join(best, "component").withColumn(
-        "entity_id", F.concat(F.lit("E"), F.lpad(F.hex(F.xxhash64("component")), 16, "0"))
+    best = names.groupBy("entity").agg(F.min(F.struct((-F.col("n_rows")).alias("k"), F.col("name"))).alias("__b")).select(
+        "entity", F.col("__b.name").alias("entity_name")
     )
-    return out.select("name", "canonical_name", "entity_id", "entity_name", "n_sources", "n_rows")
+    entity_id = F.concat(F.lit("E"), F.lpad(F.hex(F.xxhash64("entity")), 16, "0"))
+    return names.join(best, "entity").select("name", "canonical_name", entity_id.alias("entity_id"), "entity_name", "n_sources", "n_rows")
 
 
 def vendor_entity_resolution(
     obligations: DataFrame, award_register: DataFrame, subaward_history: DataFrame, subaward_current: DataFrame,
-    partner_types: DataFrame,
+    partner_types: DataFrame, budget_lines: DataFrame, plan_lines: DataFrame,
 ) -> DataFrame:
     sources = {
         "obligations.vendor_name": obligations.select("vendor_name"),
@@ -89,5 +82,7 @@ def vendor_entity_resolution(
         "subaward_current.vendor_name": subaward_current.select("vendor_name"),
         "subaward_current.subawardee_name": subaward_current.select("subawardee_name"),
         "partner_types.partner_name": partner_types.select("partner_name"),
+        "budget_lines.partner_name": budget_lines.select("partner_name"),
+        "plan_lines.prime_partner": plan_lines.select("prime_partner"),
     }
     return resolve_entities(name_occurrences(sources))

@@ -22,14 +22,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.budget import PARTNER_KEYS, enriched_lines
 from ledgerloom.plans.operating_plan import plan_status_tracker_full
 from ledgerloom.session import materialize
 
-KNOWN_PARTNER_TYPES = ["Local", "International"]
+UNDECIDED_PARTNER_TYPES = ["TBD", "TBD Local"]  # as good as missing; all other types are known
 PARTNER_FEATURES = [
     "funding_agency", "ou_type", "ou_designation", "partner_org_type", "is_indigenous_partner", "record_type",
     "funding_category",
@@ -74,14 +74,18 @@ def partner_training_rows(budget_lines: DataFrame, operating_units: DataFrame, p
     """One row per (cycle, unit, mechanism, agency, partner) line group with features and looked-up type."""
     lines = enriched_lines(budget_lines, operating_units, partner_types)
     grouped = lines.groupBy(*PARTNER_KEYS, "partner_type_from_mech_file").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in PARTNER_FEATURES if c not in PARTNER_KEYS],
+        *[F.min(c).alias(c) for c in PARTNER_FEATURES if c not in PARTNER_KEYS],
         F.log1p(F.greatest(F.coalesce(F.sum("total_planned_funding"), F.lit(0.0)), F.lit(0.0))).alias("log_funding"),
     )
     return grouped
 
 
+def _known_partner_type() -> Column:
+    return F.coalesce(~F.col("partner_type_from_mech_file").isin(UNDECIDED_PARTNER_TYPES), F.lit(False))
+
+
 def fit_partner_type(rows: DataFrame) -> PipelineModel:
-    labeled = _text_features(rows.where(F.col("partner_type_from_mech_file").isin(KNOWN_PARTNER_TYPES)), PARTNER_FEATURES)
+    labeled = _text_features(rows.where(_known_partner_type()), PARTNER_FEATURES)
     # Strong regularization: with little signal the model falls back to the class prior.
     return _pipeline([f"{c}__t" for c in PARTNER_FEATURES], ["log_funding"], "partner_type_from_mech_file", reg=0.2).fit(labeled)
 
@@ -91,7 +95,7 @@ def partner_type_model(budget_lines: DataFrame, operating_units: DataFrame, part
     # Written once to the checkpoint folder: fitting and scoring both read it.
     rows = materialize(partner_training_rows(budget_lines, operating_units, partner_types), "partner-rows")
     model = fit_partner_type(rows)
-    unknown = rows.where(~F.coalesce(F.col("partner_type_from_mech_file").isin(KNOWN_PARTNER_TYPES), F.lit(False)))
+    unknown = rows.where(~_known_partner_type())
     scored = _predicted_label(model, model.transform(_text_features(unknown, PARTNER_FEATURES)), "suggested_partner_type")
     return scored.select(
         *PARTNER_KEYS, "partner_type_from_mech_file", "suggested_partner_type",

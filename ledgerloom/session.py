@@ -90,14 +90,14 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for published tables, logs and stream checkpoints.
 
-    ``ledgerloom.output.dir`` wins when set; otherwise a ``ledgerloom`` folder beside the
-    checkpoint folder is used, so outputs live on the same shared storage.
+    ``ledgerloom.output.dir`` wins when set; otherwise it is the folder ``ledgerloom`` in the
+    one that ``spark.checkpoint.dir`` names, so another application finds the same tables.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    root = base + "-ledgerloom"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    root = shared.rstrip("/") + "/ledgerloom"
     spark.conf.set(OUTPUT_DIR_CONF, root)
     return root
 

@@ -40,7 +40,7 @@ def _cast(field: T.StructField):
         lowered = F.lower(c)
         return F.when(lowered.isin("true", "t", "yes", "1"), True).when(lowered.isin("false", "f", "no", "0"), False)
     if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-        return c.try_cast("double").try_cast(field.dataType)
+        return c.try_cast("decimal(38,10)").try_cast(field.dataType)
     return c.try_cast(field.dataType)
 
 

@@ -210,7 +210,7 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
         elif isinstance(field.dataType, T.BooleanType):
             cols.append(F.when(c.isin("1", "TRUE", "true"), True).when(c.isin("0", "FALSE", "false"), False).alias(field.name))
         elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            cols.append(c.try_cast("double").try_cast(field.dataType).alias(field.name))
+            cols.append(c.try_cast("decimal(38,10)").try_cast(field.dataType).alias(field.name))
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)

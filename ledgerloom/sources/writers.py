@@ -51,14 +51,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_dated_snapshot(df: DataFrame, root: str, run_date: str, schema: T.StructType | None = None) -> str:
     """Write rows as the ``run_date`` partition of ``root``; other dates are left alone."""
     rows = conform(df, schema) if schema is not None else df
-    (
-        rows.withColumn("run_date", F.lit(run_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(root)
-    )
-    return f"{root}/run_date={run_date}"
+    # Written to its own folder, so that an empty result replaces the date's rows too.
+    return overwrite_table(rows, f"{root}/run_date={run_date}")
 
 
 def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None) -> str:
@@ -89,12 +83,4 @@ def land_raw(df: DataFrame, root: str, dataset: str, run_date: str) -> str:
     Each data set is its own table (``root/dataset=<name>``) partitioned by run date, so
     data sets with different schemas never share a parquet schema.
     """
-    table = f"{root}/dataset={dataset}"
-    (
-        df.withColumn("run_date", F.lit(run_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(table)
-    )
-    return f"{table}/run_date={run_date}"
+    return overwrite_table(df, f"{root}/dataset={dataset}/run_date={run_date}")

@@ -55,6 +55,6 @@ def test_suggestions_cover_every_open_row(spark):
 
     suggested = jobs.partner_type_classifier(spark, folder)
     assert suggested.where(F.col("suggested_partner_type").isNull()).count() == 0
-    assert set(r[0] for r in suggested.select("suggested_partner_type").distinct().collect()) <= set(models.KNOWN_PARTNER_TYPES)
+    assert set(r[0] for r in suggested.select("suggested_partner_type").distinct().collect()) .isdisjoint(models.UNDECIDED_PARTNER_TYPES)
     status = jobs.mechanism_status_classifier(spark, folder)
     assert status.where(F.col("suggested_status").isNull()).count() == 0
