@@ -22,7 +22,6 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +80,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     first = np.zeros(n, np.uint64)
     for i in range(8):
         first = first << np.uint64(8) | padded[i : i + n]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.concatenate([[True], first[order[1:]] != first[order[:-1]]])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))  # a group's rank is the place of its first member
@@ -93,7 +92,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             break
         members = order[places]
         follow = np.where(members + h < n, rank[np.minimum(members + h, n - 1)] + 1, 0)
-        again = np.lexsort((follow, rank[members]))
+        again = np.argsort(rank[members] * (n + 1) + follow)
         members, follow = members[again], follow[again]
         group = rank[members]
         order[places] = members
@@ -144,10 +143,10 @@ def _shard(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tv.chunks(batches):
             inside = np.zeros(len(data) + 1, np.int64)  # marks candidate windows by their starts
-            for i, spans in enumerate(rows.column("spans").to_pylist()):
-                for span in spans:
-                    inside[offsets[i] + span["first"]] += 1
-                    inside[offsets[i] + span["end"]] -= 1
+            spans = rows.column("spans")
+            begin = np.repeat(offsets[:-1], spans.value_lengths().to_numpy())
+            np.add.at(inside, begin + spans.flatten().field("first").to_numpy(), 1)
+            np.add.at(inside, begin + spans.flatten().field("end").to_numpy(), -1)
             starts = np.cumsum(inside[:-1]) > 0
             covered = np.zeros(len(data) + 1, np.int64)
             edges = np.flatnonzero(np.diff(np.concatenate([[0], starts.astype(np.int8), [0]])))
@@ -165,10 +164,13 @@ def _shard(length: int):
             turn = np.empty(len(keys), np.int64)
             turn[np.lexsort((keys, ids.fill_null(0).to_numpy(), known))] = np.arange(len(keys))
             document = np.searchsorted(offsets, at, side="right") - 1
-            sort = np.lexsort((at, turn[document], same))
-            later = np.concatenate([[False], same[sort][1:] == same[sort][:-1]])
+            sizes = np.zeros(len(keys) + 1, np.int64)
+            sizes[turn + 1] = np.diff(offsets)
+            place = np.cumsum(sizes)[turn[document]] + at - offsets[document]  # in document order
             repeated = np.zeros(len(data) + 1, bool)
-            repeated[at[sort][later]] = True
+            if len(at):
+                first = np.flatnonzero(np.diff(same, prepend=-1))
+                repeated[at[place != np.repeat(np.minimum.reduceat(place, first), np.diff(first, append=len(same)))]] = True
 
             edge = np.diff(np.concatenate([[0], repeated.astype(np.int8)]))
             edge_at, stop_at = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
@@ -216,15 +218,21 @@ def _merge(length: int):
                 if pending:
                     windows = sorted({pending[0][i : i + length] for i in range(len(pending[0]) - length + 1)})
                     pending = []
-                new = []
+                new, since = [], None  # neighbouring known windows leave as one run
                 for i in range(n):
                     window = text[i : i + length]
                     found = bisect_left(windows, window)
                     if found < len(windows) and windows[found] == window:
-                        out.append((doc, text_key, start + i, 1))
-                    else:
-                        new.append(window)
-                windows = list(merge(windows, sorted(set(new))))
+                        since = i if since is None else since
+                        continue
+                    new.append(window)
+                    if since is not None:
+                        out.append((doc, text_key, start + since, i - since))
+                        since = None
+                if since is not None:
+                    out.append((doc, text_key, start + since, n - since))
+                windows += new
+                windows.sort()  # merges the sorted part with the new windows
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_key", "start", "n"])
 
