@@ -218,21 +218,19 @@ def _merge(length: int):
                 if pending:
                     windows = sorted({pending[0][i : i + length] for i in range(len(pending[0]) - length + 1)})
                     pending = []
-                new, since = [], None  # neighbouring known windows leave as one run
+                since = None  # neighbouring known windows leave as one run
                 for i in range(n):
                     window = text[i : i + length]
                     found = bisect_left(windows, window)
                     if found < len(windows) and windows[found] == window:
                         since = i if since is None else since
                         continue
-                    new.append(window)
+                    windows.insert(found, window)
                     if since is not None:
                         out.append((doc, text_key, start + since, i - since))
                         since = None
                 if since is not None:
                     out.append((doc, text_key, start + since, n - since))
-                windows += new
-                windows.sort()  # merges the sorted part with the new windows
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_key", "start", "n"])
 
