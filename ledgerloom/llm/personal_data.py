@@ -9,7 +9,8 @@ share among documents that hold word ``w``, the word discloses
     log(p(e | w) / p(e)) / -log(p(e))
 
 of the entity's information, at most 1. Words at or above a threshold are removed in the
-documents that hold the entity; the entities themselves become the name of their kind.
+documents that hold the entity; the entities themselves become the name of their kind. This
+holds for every entity, also for one that a single document holds. Equal texts count once.
 
 Everything runs as DataFrame expressions. Rows: a missing text is empty and has no spans;
 repeated rows each get their own result. Positions count characters, the end is exclusive.
@@ -87,33 +88,35 @@ def with_entities(documents: DataFrame) -> DataFrame:
     return out.select("doc_id", "text_key", "text", F.concat(*spans).alias("entities"))
 
 
-def disclosing_words(found: DataFrame, documents: DataFrame, threshold: float, support: int) -> DataFrame:
-    """(doc_id, text_key, words): words to remove in each document that holds an entity they disclose."""
-    each = found.select("doc_id", "text_key", F.explode("entities").alias("e"), "text")
+def disclosing_words(found: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """(text_key, words): words to remove in each text that holds an entity they disclose."""
+    copies = documents.groupBy(text_key().alias("text_key")).agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = materialize(copies, "equal-texts")
+    total = documents.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    each = found.dropDuplicates(["text_key"]).select("text_key", F.explode("entities").alias("e"), "text")
     start = F.greatest(F.col("e.start") - NEAR, F.lit(0))
     around = F.concat_ws(" ", F.col("text").substr(start + 1, F.col("e.start") - start), F.col("text").substr(F.col("e.end") + 1, F.lit(NEAR)))
-    key = ["doc_id", "text_key"]
-    near = each.select(*key, F.col("e.value").alias("entity"), F.explode(F.array_distinct(F.split(F.lower(around), WORDS))).alias("word"))
+    near = each.select("text_key", F.col("e.value").alias("entity"), F.explode(F.array_distinct(F.split(F.lower(around), WORDS))).alias("word"))
     near = materialize(near.where(F.length("word") > 2).distinct(), "words-near-entities")
-    pairs = materialize(near.groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= support), "entity-words")
-    words = materialize(pairs.select("word").distinct(), "candidate-words")
-    entities = each.select(*key, F.col("e.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("holders"))
-    held = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word")).join(bounded_broadcast(words), "word")
-    held = held.groupBy("word").agg(F.count("*").alias("documents"))
-    total = documents.count()
+    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("both"))
+    entities = each.select("text_key", F.col("e.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("holders"))
+    # Each of n equal texts counts as 1/n, so that together they are one.
+    texts = documents.select(text_key().alias("text_key"), "text").join(bounded_broadcast(copies), "text_key", "left")
+    held = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    held = held.groupBy("word").agg(F.round(F.sum("part")).alias("documents")).join(near.select("word").distinct(), "word")
     share = F.col("holders") / F.lit(max(total, 1))
     told = F.log(F.col("both") / F.col("documents") / share) / -F.log(share)
-    telling = pairs.join(held, "word").join(entities, "entity").where((share < 1) & (told >= threshold)).select("entity", "word")
-    return near.join(telling, ["entity", "word"]).groupBy(*key).agg(F.array_sort(F.collect_set("word")).alias("words"))
+    telling = pairs.join(bounded_broadcast(materialize(held, "word-counts")), "word").join(entities, "entity").where((share < 1) & (told >= threshold))
+    telling = bounded_broadcast(materialize(telling.select("entity", "word"), "telling-words"))
+    return near.join(telling, ["entity", "word"]).groupBy("text_key").agg(F.array_sort(F.collect_set("word")).alias("words"))
 
 
-def without_personal_data(documents: DataFrame, threshold: float = 0.9, support: int = 5) -> DataFrame:
+def without_personal_data(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(doc_id, entities, spans, text): what was found by form, all spans with the disclosing words, and the clean text."""
     found = with_entities(documents)
     holders = materialize(found.where(F.size("entities") > 0), "entities")
-    words = materialize(disclosing_words(holders, documents, threshold, support), "disclosing-words")
-    same = (words["doc_id"].eqNullSafe(holders["doc_id"])) & (words["text_key"] == holders["text_key"])
-    marked = holders.join(words, same, "left").select(holders["doc_id"], holders["text_key"], "text", "entities", "words")
+    words = materialize(disclosing_words(holders, documents, threshold), "disclosing-words")
+    marked = holders.join(words, "text_key", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("words").isNotNull(), _spans("term", F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern))
     marked = marked.withColumn("spans", F.concat("entities", F.coalesce(terms, F.array().cast(SPANS))))

@@ -103,6 +103,13 @@ def test_personal_data_is_found_and_disclosing_words_go(spark):
     assert [s.kind for s in found[91].entities][:1] == ["ip"] and found[91].entities[0].value == "10.0.0.1"
 
 
+def test_words_disclose_an_entity_of_a_single_document(spark):
+    once = "the Zanzibar desk writes to ann@mail.example today"  # made-up address
+    rows = [(1, once), (2, once)] + [(10 + i, f"the desk writes to nobody today {i}") for i in range(40)]
+    found = {r.doc_id: r.text for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == found[2] == "the  desk writes to [EMAIL] today" and found[10] == rows[2][1]
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     empty = documents.where(F.lit(False))
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
