@@ -1,7 +1,7 @@
 """Removal of personal data by how much words disclose.
 
 Mail addresses, IP addresses, card numbers and phone numbers are found by form and are the
-protected entities. Words near them can give an entity away: if a word hardly ever occurs
+protected entities. Words in the same text can give an entity away: if a word hardly ever occurs
 without a certain entity, whoever reads the word knows the entity. The corpus tells how
 strongly: with ``p(e)`` the share of documents that hold entity ``e`` and ``p(e | w)`` the
 share among documents that hold word ``w``, the word discloses
@@ -33,8 +33,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-NEAR = 60  # characters on either side of an entity whose words are looked at
-WORDS = r"[^\p{L}]+"
+LETTER = r"\p{L}\p{M}\p{N}"  # also digits: a number can tell as much as a name
+WORDS = rf"[^{LETTER}]+"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -93,13 +93,11 @@ def disclosing_words(found: DataFrame, documents: DataFrame, threshold: float) -
     copies = documents.groupBy(text_key().alias("text_key")).agg(F.count("*").alias("copies")).where("copies > 1")
     copies = materialize(copies, "equal-texts")
     total = documents.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
-    each = found.dropDuplicates(["text_key"]).select("text_key", F.explode("entities").alias("e"), "text")
-    start = F.greatest(F.col("e.start") - NEAR, F.lit(0))
-    around = F.concat_ws(" ", F.col("text").substr(start + 1, F.col("e.start") - start), F.col("text").substr(F.col("e.end") + 1, F.lit(NEAR)))
-    near = each.select("text_key", F.col("e.value").alias("entity"), F.explode(F.array_distinct(F.split(F.lower(around), WORDS))).alias("word"))
-    near = materialize(near.where(F.length("word") > 2).distinct(), "words-near-entities")
+    each = found.dropDuplicates(["text_key"]).select("text_key", F.explode(F.array_distinct("entities.value")).alias("entity"), "text")
+    near = each.select("text_key", "entity", F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word"))
+    near = materialize(near.where("word != ''"), "words-with-entities")
     pairs = near.groupBy("entity", "word").agg(F.count("*").alias("both"))
-    entities = each.select("text_key", F.col("e.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("holders"))
+    entities = each.groupBy("entity").agg(F.count("*").alias("holders"))
     # Each of n equal texts counts as 1/n, so that together they are one.
     texts = documents.select(text_key().alias("text_key"), "text").join(bounded_broadcast(copies), "text_key", "left")
     held = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
@@ -117,8 +115,13 @@ def without_personal_data(documents: DataFrame, threshold: float = 0.9) -> DataF
     holders = materialize(found.where(F.size("entities") > 0), "entities")
     words = materialize(disclosing_words(holders, documents, threshold), "disclosing-words")
     marked = holders.join(words, "text_key", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    terms = F.when(F.col("words").isNotNull(), _spans("term", F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern))
+    # The words as this text writes them, so that no rule for capital letters has to find them again.
+    written = F.filter(F.array_distinct(F.split("text", WORDS)), lambda word: F.array_contains("words", F.lower(word)))
+    marked = marked.withColumn("written", written)
+    pattern = F.concat(F.lit(f"(?<![{LETTER}])(?:"), F.array_join("written", "|"), F.lit(f")(?![{LETTER}])"))
+    terms = F.when(F.size("written") > 0, _spans("term", F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern))
+    # Words inside an entity go with it.
+    terms = F.filter(terms, lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     marked = marked.withColumn("spans", F.concat("entities", F.coalesce(terms, F.array().cast(SPANS))))
 
     def cut(state: Column, span: Column) -> Column:

@@ -110,6 +110,15 @@ def test_words_disclose_an_entity_of_a_single_document(spark):
     assert found[1] == found[2] == "the  desk writes to [EMAIL] today" and found[10] == rows[2][1]
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    plain = "the desk writes to nobody today and the word is out " * 4
+    text = f"Li Zanzibar 王伟 {plain}mail ann@mail.example {plain}room 4711 Ann"  # made-up names and address
+    rows = [(1, text)] + [(10 + i, plain + "room mail") for i in range(40)]
+    found = {r.doc_id: r for r in personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text.split() == f"{plain}mail [EMAIL] {plain}room".split() and found[10].text == rows[1][1]
+    assert [s.value for s in found[1].spans if s.kind == "term"] == ["Li", "Zanzibar", "王伟", "4711", "Ann"]
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     empty = documents.where(F.lit(False))
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
