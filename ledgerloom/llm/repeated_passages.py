@@ -10,8 +10,9 @@ with a smaller id, or further up in the same one. Texts are UTF-8; matches stay
    by the first 8 bytes, refined by doubling where they tie), measures common prefixes in text
    order as Kasai does, and so finds the repeats within its shard. A passage that many
    documents share leaves a shard once.
-3. *Merge.* What remains of all shards meets by key, in document order. The windows seen so
-   far are kept sorted, and later ones are looked up in them by binary search.
+3. *Merge.* The first copies of all shards meet by key, in document order. The windows seen so
+   far are kept sorted, and later ones are looked up in them by binary search. A common phrase
+   can give one key to very many different windows; those meet one by one, by their own hash.
 
 Rows: a missing text is empty. Rows are ordered by id (NULL first), then by a hash of the
 text; fully equal rows are one document and get equal results. Other columns are ignored.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import textvec as tv
@@ -33,6 +34,7 @@ from ledgerloom.llm.rows import bounded_broadcast, keyed
 from ledgerloom.session import materialize
 
 GRAM = 32
+CROWDED = 10_000  # windows of one key that a merge task holds at most
 RUNS = "doc_id long, text_key long, start long, n long"
 
 
@@ -177,9 +179,16 @@ def _shard(length: int):
             which = np.searchsorted(offsets, edge_at, side="right") - 1
             # Runs may not pass from one document to the next: the last window of a text starts before its end.
             own, start, n, key, _ = window_runs(data, offsets, length)
-            total = np.concatenate([[0], np.cumsum(repeated)])
-            left = starts[start] & (total[start + n] - total[start] < n)
+            # Only the first copy of a window in this shard goes on.
+            left = starts[start]
             own, start, n, key = own[left], start[left], n[left], key[left]
+            run_of = np.full(len(data) + 2, -1)  # by byte, with one more on either side
+            run_of[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n) + 1] = np.repeat(np.arange(len(n)), n)
+            run_of[1:][repeated] = -1
+            begins = np.flatnonzero((run_of[1:-1] >= 0) & (run_of[1:-1] != run_of[:-2]))
+            ends = np.flatnonzero((run_of[1:-1] >= 0) & (run_of[1:-1] != run_of[2:])) + 1
+            of = run_of[begins + 1]
+            own, start, n, key = own[of], begins, ends - begins, key[of]
             both = np.concatenate([which, own])
             texts = [None] * len(which) + [data[a : a + k + length - 1].tobytes() for a, k in zip(start.tolist(), n.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -237,6 +246,15 @@ def _merge(length: int):
     return run
 
 
+def _crowded_repeats(runs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_key, start, n): later copies of windows, each of which meets its equals by its own hash."""
+    each = runs.select("doc_id", "text_key", "start", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
+    window = F.unhex(F.md5(F.substr("bytes", (F.col("i") + 1).cast("int"), F.lit(length))))
+    each = each.select("doc_id", "text_key", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("n"), window.alias("window"))
+    turn = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "text_key", "start"))
+    return each.withColumn("turn", turn).where("turn > 1").select("doc_id", "text_key", "start", "n")
+
+
 def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, text_key, start, n): runs of windows that occur earlier; may overlap."""
     texts = keyed(documents)
@@ -261,8 +279,14 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
         once = passages.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
         passages = passages.join(copies, same, "left_anti").unionByName(once)
     shards = materialize(passages.mapInArrow(_shard(length), RUNS + ", key long, bytes binary"), "shards")
-    rest = shards.where("key IS NOT NULL").dropDuplicates(["doc_id", "text_key", "start"]).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
-    return shards.where("key IS NULL").select("doc_id", "text_key", "start", "n").unionByName(rest.mapInArrow(_merge(length), RUNS))
+    found = shards.where("key IS NULL").select("doc_id", "text_key", "start", "n")
+    rest = shards.where("key IS NOT NULL")
+    crowded = materialize(rest.groupBy("key").agg(F.sum("n").alias("_n")).where(F.col("_n") > CROWDED).select("key"), "crowded-keys")
+    if not crowded.isEmpty():
+        found = found.unionByName(_crowded_repeats(rest.join(bounded_broadcast(crowded), "key", "left_semi"), length))
+        rest = rest.join(bounded_broadcast(crowded), "key", "left_anti")
+    rest = rest.dropDuplicates(["doc_id", "text_key", "start"]).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
+    return found.unionByName(rest.mapInArrow(_merge(length), RUNS))
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:

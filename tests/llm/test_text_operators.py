@@ -52,17 +52,49 @@ def test_near_duplicates_equal_brute_force(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(documents):
-    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.without_repeated_passages(documents, 100).collect()}
-    seen = set()
-    for i, text in enumerate(texts()):
+def passages_left(own):
+    """(bytes, bytes removed, bytes kept) of every text."""
+    seen, out = set(), {}
+    for i, text in enumerate(own):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for p in range(len(data) - 99):
             if data[p : p + 100] in seen:
                 gone[p : p + 100] = b"\1" * 100
             seen.add(data[p : p + 100])
-        assert got[i] == (len(data), sum(gone), bytes(c for c, g in zip(data, gone, strict=True) if not g)), i
+        out[i] = len(data), sum(gone), bytes(c for c, g in zip(data, gone, strict=True) if not g)
+    return out
+
+
+def test_repeated_passages_equal_brute_force(documents):
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.without_repeated_passages(documents, 100).collect()}
+    assert got == passages_left(texts())
+
+
+def test_windows_around_a_common_phrase_do_not_meet_in_one_task(spark, monkeypatch):
+    merge, most = repeated_passages._merge, 300
+
+    def bounded(length):
+        def run(batches):
+            held = {}
+            for batch in batches:
+                for key, n in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                    held[key] = held.get(key, 0) + n
+                    assert held[key] <= most
+                yield from merge(length)(iter([batch]))
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_merge", bounded)
+    monkeypatch.setattr(repeated_passages, "CROWDED", most, raising=False)
+    monkeypatch.setattr(repeated_passages.tv, "CHUNK_BYTES", 2000)
+    draw = random.Random(3)
+    make = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    phrase, again = make(70), make(60)
+    own = [make(90) + (again if i % 9 == 0 else "") + phrase + make(90) for i in range(90)]
+    table = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string").repartition(6)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.without_repeated_passages(table).collect()}
+    assert got == passages_left(own)
 
 
 def test_decontamination_equals_brute_force(spark, documents):
