@@ -1,6 +1,7 @@
 """Secret scanning: long tokens are found by form, a random forest removes false positives.
 
-Every run of at least 16 letters, digits and ``+/_-`` is a candidate. The forest sees its
+Every run of at least 16 letters, digits and ``+/_-`` is a candidate, and so is every value, of
+any length and characters, that a name with a credential word is set to. The forest sees its
 length, its mix of characters and the transitions between their kinds, how much of it is
 made of letter groups that are common in the corpus's own words (dictionary coverage), words
 just before it that announce credentials, and words in the document's path that announce
@@ -23,6 +24,9 @@ from ledgerloom.session import materialize
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 CREDENTIAL_WORDS = r"(?i)(key|token|secret|passw|pwd|auth|api|credential|bearer)"
+# A name is looked at once, from its start. The match ends where the value ends; quotes stay outside.
+_SET_TO = r"[\w.-]++[\"']?\s*+[=:]++>?[\x20\t]*+(?:(?:bearer|basic)\x20++)?+"
+ASSIGNED = rf"(?<![\w.-])(?=[\w.-]*?{CREDENTIAL_WORDS[4:]}){_SET_TO}(?:([\"'])(?!\2)[^\n]+?(?<!\\)(?=\2)|[\"']?[^\s\"']\S*+)"
 PATH_WORDS = r"(?i)(test|example|sample|mock|doc)", r"(?i)(conf|env|settings|deploy|secret)"
 BEFORE = 30  # characters before a candidate that are looked at
 FIT_ROWS = 20_000  # labelled findings that the forest learns from, at most about
@@ -35,11 +39,11 @@ def _letter_groups(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: low.substr(i, F.lit(3)))
 
 
-def candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, path, start, value, before) of every candidate; ``source`` is the path."""
+def _matches(documents: DataFrame, pattern: str) -> DataFrame:
+    """(doc_id, path, start, value, before) of every match."""
     source = F.col("source").cast("string") if "source" in documents.columns else F.lit(None).cast("string")
-    found = documents.select("doc_id", source.alias("path"), "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"))
-    parts = found.where(F.size("values") > 0).withColumn("gaps", F.split("text", CANDIDATE, -1))
+    found = documents.select("doc_id", source.alias("path"), "text", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values"))
+    parts = found.where(F.size("values") > 0).withColumn("gaps", F.split("text", pattern, -1))
     each = parts.select("doc_id", "path", "gaps", "values", F.posexplode("values").alias("i", "value"))
     length = lambda texts, n: F.aggregate(F.slice(texts, F.lit(1), n), F.lit(0), lambda a, x: a + F.length(x))
     return each.select(
@@ -48,6 +52,17 @@ def candidates(documents: DataFrame) -> DataFrame:
     )
 
 
+def candidates(documents: DataFrame) -> DataFrame:
+    """(doc_id, path, start, value, before) of every candidate; ``source`` is the path."""
+    name = F.regexp_extract("value", rf"(?i)^{_SET_TO}[\"']?", 0)
+    value = F.col("value").substr(F.length(name) + 1, F.length("value"))
+    assigned = _matches(documents, f"(?i){ASSIGNED}").select(
+        "doc_id", "path", (F.col("start") + F.length(name)).alias("start"), value.alias("value"), F.right(F.concat("before", name), F.lit(BEFORE)).alias("before")
+    )
+    # Long tokens that a name is set to are matches of the first form already.
+    return _matches(documents, CANDIDATE).unionByName(assigned.where(~F.col("value").rlike(f"^{CANDIDATE}$")))
+
+
 def common_letter_groups(documents: DataFrame) -> list[str]:
     """The ``DICTIONARY`` most common letter groups in the corpus's words."""
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(3, 15))

@@ -65,6 +65,14 @@ def test_toxicity_separates_held_out_documents(spark):
     assert len(held) > 50 and right >= 0.95 * len(held)
 
 
+def test_short_and_punctuated_values_are_candidates(spark):
+    # Invented credentials.
+    text = 'db_password = "my pa$$"\n{"token": "x\\"y"} pwd: é.b!c\npassword=""\nkey=abcdef0123456789ABCDEF the keys are here'
+    found = secrets.candidates(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
+    assert sorted(r.value for r in found) == sorted(["my pa$$", 'x\\"y', "é.b!c", "abcdef0123456789ABCDEF"])
+    assert all(text[r.start : r.start + len(r.value)] == r.value for r in found)
+
+
 def test_secret_forest_needs_both_classes(spark):
     documents = spark.createDataFrame([(1, "key = abcdef0123456789ABCDEF"), (2, None)], "doc_id long, text string")  # an invented key
     labelled = spark.createDataFrame([], "value string, before string, path string, is_secret int")
