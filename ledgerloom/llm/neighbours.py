@@ -102,16 +102,23 @@ def curve_orders(vectors: DataFrame, orderings: int) -> DataFrame:
 
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k nearest of the vectors for each query, the query itself left out."""
+    """The k nearest of the vectors for each query, the query itself left out.
+
+    The last digits of a matrix product depend on its shape. It only selects; the scores are
+    summed anew pair by pair, so that a pair has one score wherever it is found.
+    """
     scores = queries @ vectors.T
     scores[query_ids[:, None] == ids[None, :]] = -np.inf
     found, values = [], []
-    for row in scores:
-        top = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k]) if len(row) > k else np.arange(len(row))
-        top = top[np.lexsort((ids[top], -row[top]))][:k]
+    longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
+    slack = 4 * queries.shape[1] * np.finfo(np.float64).eps * longest * np.linalg.norm(queries, axis=1)
+    for query, row, off in zip(queries, scores, slack, strict=True):
+        top = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k] - off) if len(row) > k else np.arange(len(row))
         top = top[row[top] > -np.inf]
-        found.append(ids[top])
-        values.append(row[top])
+        exact = (vectors[top] * query).sum(axis=1)
+        best = np.lexsort((ids[top], -exact))[:k]
+        found.append(ids[top][best])
+        values.append(exact[best])
     return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(found, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))], ["query_id", "ids", "scores"])
 
 

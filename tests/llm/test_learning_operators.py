@@ -54,6 +54,13 @@ def test_neighbours_reach_the_recall(spark):
     assert len(found) == 300 and hits >= 270
 
 
+def test_a_pair_has_one_score_wherever_it_is_found(spark):
+    points, ids = np.random.default_rng(4).standard_normal((500, 64)), np.arange(500)
+    together = neighbours._best(points[:50], ids[:50], ids, points, 20).to_pylist()
+    alone = [neighbours._best(points[i : i + 1], ids[i : i + 1], ids, points, 20).to_pylist()[0] for i in range(50)]
+    assert together == alone
+
+
 def test_toxicity_separates_held_out_documents(spark):
     draw = random.Random(1)
     plain = lambda n: " ".join("".join(draw.choice("aeioulnrst") for _ in range(draw.randint(2, 8))) for _ in range(n))
