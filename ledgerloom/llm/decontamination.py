@@ -15,7 +15,8 @@ Words are runs of letters and digits after A-Z are lower-cased; every non-ASCII
 counts as a letter. An item shorter than a window is one window of its own length.
 
 Rows: a missing or wordless text has no words and no hits. Repeated rows each get their own
-equal result; items that repeat an id are one item. With an empty benchmark nothing is hit.
+equal result; items that repeat an id are one item. Items without an id are searched for as
+well; only the lists of ids leave them out. With an empty benchmark nothing is hit.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
                     ["item_id", "size", "fingerprint", "hash"],
                 )
 
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     return items.mapInArrow(run, "item_id string, size long, fingerprint long, hash long")
 
 

@@ -108,11 +108,11 @@ def test_decontamination_equals_brute_force(spark, documents):
         for item, phrase in items:
             sought = find(phrase)
             size = min(10, len(sought))
-            for a in range(len(sought) - size + 1 if item and size else 0):
+            for a in range(len(sought) - size + 1 if size else 0):
                 for b in range(len(words) - size + 1):
                     if words[b : b + size] == sought[a : a + size]:
                         hit.update(range(b, b + size))
-                        found.add(str(item))
+                        found.update({str(item)} if item else ())
         assert got[i] == (len(words), len(hit), sorted(found)), i
     none = decontamination.without_contaminated(documents, benchmark.limit(0))
     assert none.columns == documents.columns and none.count() == documents.count()
