@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20  # text handled at once in a task; one longer document is handled alone
+CHUNK_BYTES = 1 << 20  # text handled at once in a task; one longer document is handled alone
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
