@@ -35,6 +35,7 @@ BREAK = tv.byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 INK = ~(BREAK | tv.byte_set((0x20, 0x20), (0x09, 0x09)))
 TILE = 256  # ranks to a side
 SIEVE_BITS = 1 << 24
+SHARES = 64
 
 
 def _words(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -189,9 +190,12 @@ def collocations(documents: DataFrame, least: int = 10, most: int = 2000) -> Dat
     A phrase is left out if a longer one makes up half of its occurrences or more.
     """
     kept = scored_phrases(documents, least).where(2 * F.col("inside") < F.col("a"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked_rows = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    return ranked_rows.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each of several shares come first, so that no task sorts all phrases of a language.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    kept = kept.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= most)
+    best = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def corpus_collocations(spark, folder: str) -> DataFrame:
