@@ -10,7 +10,8 @@ with a smaller id, or further up in the same one. Texts are UTF-8; matches stay
    by the first 8 bytes, refined by doubling where they tie), measures common prefixes in text
    order as Kasai does, and so finds the repeats within its shard. A passage that many
    documents share leaves a shard once.
-3. *Merge.* The first copies of all shards meet by key, in document order. The windows seen so
+3. *Merge.* Of equal passages from several shards the first is found by a minimum, and the
+   others are repeats. The different ones meet by key, in document order. The windows seen so
    far are kept sorted, and later ones are looked up in them by binary search. A common phrase
    can give one key to very many different windows; those meet one by one, by their own hash.
 
@@ -20,13 +21,12 @@ text; fully equal rows are one document and get equal results. Other columns are
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import textvec as tv
@@ -34,7 +34,7 @@ from ledgerloom.llm.rows import bounded_broadcast, keyed
 from ledgerloom.session import materialize
 
 GRAM = 32
-CROWDED = 10_000  # windows of one key that a merge task holds at most
+CROWDED = 50_000  # windows of one key that a merge task holds at most
 RUNS = "doc_id long, text_key long, start long, n long"
 
 
@@ -251,8 +251,14 @@ def _crowded_repeats(runs: DataFrame, length: int) -> DataFrame:
     each = runs.select("doc_id", "text_key", "start", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
     window = F.unhex(F.md5(F.substr("bytes", (F.col("i") + 1).cast("int"), F.lit(length))))
     each = each.select("doc_id", "text_key", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("n"), window.alias("window"))
-    turn = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "text_key", "start"))
-    return each.withColumn("turn", turn).where("turn > 1").select("doc_id", "text_key", "start", "n")
+    return _later_copies(each, ["window"])
+
+
+def _later_copies(rows: DataFrame, same: list[str]) -> DataFrame:
+    """(doc_id, text_key, start, n) of the rows that equal an earlier one in the columns ``same``."""
+    place = F.struct("doc_id", "text_key", "start")
+    firsts = rows.groupBy(same).agg(F.min(place).alias("_first"), F.count("*").alias("_times")).where("_times > 1").drop("_times")
+    return rows.join(firsts, same).where(~place.eqNullSafe(F.col("_first"))).select("doc_id", "text_key", "start", "n")
 
 
 def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -280,12 +286,15 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
         passages = passages.join(copies, same, "left_anti").unionByName(once)
     shards = materialize(passages.mapInArrow(_shard(length), RUNS + ", key long, bytes binary"), "shards")
     found = shards.where("key IS NULL").select("doc_id", "text_key", "start", "n")
-    rest = shards.where("key IS NOT NULL")
+    rest = shards.where("key IS NOT NULL").withColumn("passage", F.xxhash64("bytes"))
+    found = found.unionByName(_later_copies(rest.drop("bytes"), ["key", "passage"]))
+    rest = rest.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "text_key", "start", "n", "bytes")).alias("first"))
+    rest = materialize(rest.select("key", "first.*"), "different-passages")
     crowded = materialize(rest.groupBy("key").agg(F.sum("n").alias("_n")).where(F.col("_n") > CROWDED).select("key"), "crowded-keys")
     if not crowded.isEmpty():
         found = found.unionByName(_crowded_repeats(rest.join(bounded_broadcast(crowded), "key", "left_semi"), length))
         rest = rest.join(bounded_broadcast(crowded), "key", "left_anti")
-    rest = rest.dropDuplicates(["doc_id", "text_key", "start"]).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
+    rest = rest.repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
     return found.unionByName(rest.mapInArrow(_merge(length), RUNS))
 
 
