@@ -89,7 +89,7 @@ def concat_text(*cols: ColumnOrName, sep: str = " ") -> Column:
 
 def strip_blanks(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space (space, tab, carriage return, newline)."""
-    return F.regexp_replace(col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(col(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def blank_to_null(c: ColumnOrName, na_values: Iterable[str] = ("NA",)) -> Column:

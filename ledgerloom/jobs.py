@@ -14,8 +14,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.plans import awards, budget, operating_plan, reconciliation, subawards
+from ledgerloom.plans import awards, budget, funding, operating_plan, reconciliation, subaward_review, subawards
 from ledgerloom.session import materialize, output_path, source_tag
 from ledgerloom.sources import writers
 from ledgerloom.sources.tables import Tables
@@ -34,8 +35,9 @@ def run_date(spark: SparkSession) -> str:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, folder: str) -> DataFrame:
     """Write a published table (replacing the previous one) and return it as stored."""
-    path = writers.overwrite_table(df, output_path(spark, name, source_tag(folder)))
-    return spark.read.parquet(path)
+    path = output_path(spark, name, source_tag(folder))
+    writers.publish(df, path)
+    return writers.read_published(spark, path)
 
 
 # ---- awards -----------------------------------------------------------------------
@@ -395,3 +397,58 @@ def award_entity_obligations(spark: SparkSession, folder: str) -> DataFrame:
 def subaward_officer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return subawards.subaward_officer_mismatch(t.subaward_current, t.subaward_history)
+
+
+def award_reference_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return awards.award_reference_changes(Tables(spark, folder).award_reference_runs)
+
+
+def award_reference_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the award reference table of every run, oldest first; returns the table as readers find it."""
+    runs = Tables(spark, folder).award_reference_runs
+    path = output_path(spark, "award_reference_by_run", source_tag(folder))
+    dates = [r.run_date for r in runs.select("run_date").distinct().orderBy("run_date").collect()]  # a version each
+    for day in dates or [None]:
+        writers.publish(runs.where(F.col("run_date") == F.lit(day)), path)
+    return writers.read_published(spark, path)
+
+
+def known_subawards_in_queue(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return subaward_review.known_subawards_in_queue(t.subaward_current, t.subaward_history)
+
+
+def subaward_file_preparation(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported subawards with what the award reference table says about their awards, published for the review."""
+    t = Tables(spark, folder)
+    reference = awards.award_office_assignment(awards.award_master(t.obligations, t.spsd_areas), t.subaward_history)
+    return _publish(spark, subaward_review.prepared_subawards(t.subaward_current, reference), "subaward_file", folder)
+
+
+def subaward_office_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested offices for queued subawards; the accuracy on history rows kept apart is written beside them."""
+    from ledgerloom.plans import offices
+
+    t = Tables(spark, folder)
+    suggested, accuracy = offices.suggested_offices(subawards.unseen_subawards(t.subaward_current, t.subaward_history), t.subaward_history)
+    writers.write_dated_snapshot(accuracy, output_path(spark, "office_suggestion_accuracy", source_tag(folder)), run_date(spark))
+    return suggested
+
+
+def award_local_passthrough(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return funding.award_local_passthrough(t.obligations, t.subaward_current)
+
+
+def organization_net_funding(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return funding.organization_net_funding(t.obligations, t.subaward_current)
+
+
+def unnumbered_obligation_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return funding.unnumbered_obligation_recovery(Tables(spark, folder).obligations)
+
+
+def office_subawards_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return funding.office_subawards_as_of(t.subaward_current, t.award_reference_runs)

@@ -122,3 +122,44 @@ def gated_left_join(
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Repeat the single row of a one-row table on every row (the table must be a global aggregate)."""
     return df.crossJoin(F.broadcast(one_row))
+
+
+def wildcard_semi_join(left: DataFrame, right: DataFrame, on: Sequence[str], loose: Sequence[str]) -> DataFrame:
+    """Distinct left rows with a partner that agrees in ``on`` (NULL equals NULL) and does not contradict ``loose``.
+
+    A NULL in a ``loose`` column matches any value, on either side. Each right row is entered
+    under its own value and under "any value" for every loose column, and each left row looks up
+    the entries that it may match. So this is one equi-join on all columns; a row gives at most
+    ``2 ** len(loose)`` entries.
+    """
+    _check_columns(left, [*on, *loose], "left")
+    _check_columns(right, [*on, *loose], "right")
+    value = lambda c: F.struct(F.lit(False).alias("any"), F.col(f"`{c}`").alias("value"))
+    nothing = lambda df, c: F.struct(F.lit(False).alias("any"), F.lit(None).cast(df.schema[c].dataType).alias("value"))
+    whatever = lambda df, c: F.struct(F.lit(True).alias("any"), F.lit(None).cast(df.schema[c].dataType).alias("value"))
+    entries = right.select(*on, *loose).distinct()
+    asked = left
+    for i, c in enumerate(loose):
+        entries = entries.withColumn(f"{_R}{i}", F.explode(F.array(value(c), whatever(right, c))))
+        asked = asked.withColumn(f"{_R}{i}", F.explode(F.when(F.col(f"`{c}`").isNull(), F.array(whatever(left, c))).otherwise(F.array(value(c), nothing(left, c)))))
+    places = [f"{_R}{i}" for i in range(len(loose))]
+    return semi_join(asked, entries.select(*on, *places).distinct(), [*on, *places]).select(left.columns).distinct()
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], at: str, valid_from: str, values: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """Attach to each left row the ``values`` of its key that held at the time ``at``.
+
+    These are from the latest right row whose ``valid_from`` isn't after ``at``. Before the first
+    one, or without a time, the earliest counts; without the key, all are NULL. The versions of a
+    key travel as one sorted list, so this is a plain equi-join. It suits tables with up to some
+    thousands of versions per key; ``right`` should hold one row per key and ``valid_from``.
+    """
+    names = list(names or values)
+    version = F.struct(F.col(valid_from).alias("since"), *[F.col(v).alias(n) for v, n in zip(values, names, strict=True)])
+    versions = right.groupBy(*on).agg(F.array_sort(F.collect_list(version)).alias("__versions__"))
+    held = F.filter("__versions__", lambda v: v["since"] <= F.col(f"`{at}`"))
+    joined = left_join(left, versions, list(on))
+    chosen = F.coalesce(F.get(held, F.size(held) - 1), F.get("__versions__", F.lit(0)))
+    return joined.withColumn("__version__", chosen).select(*left.columns, *[F.col(f"__version__.{n}").alias(n) for n in names])

@@ -13,6 +13,8 @@ partition instead of being sorted in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ledgerloom.functions.regex import regex_search_column
 from ledgerloom.operators.aggregates import (
     count_distinct_with_null,
     first_by_order,
+    first_row_per_key,
     sole_value,
 )
 from ledgerloom.operators.joins import anti_join, attach_scalar, left_join, null_safe_join
@@ -290,3 +293,27 @@ def award_entity_obligations(obligations: DataFrame, spsd_areas: DataFrame) -> D
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("obligated_amount").alias("obligated"),
     )
+
+
+def award_reference_changes(award_reference_runs: DataFrame) -> DataFrame:
+    """Awards whose vendor, office or list of offices differs from the run before.
+
+    Each run is compared with the latest earlier one. Of several rows for an award in a run the
+    first counts. Awards that only one of the two runs holds are left out.
+    """
+    values = ["vendor_name", "multiple_gh_offices", "gh_office", "spsd_area_entities"]
+    rows = first_row_per_key(award_reference_runs, ["run_date", "document_number"], ["row_no"]).select("run_date", "document_number", *values)
+    dates = award_reference_runs.agg(F.collect_set("run_date").alias("_dates"))  # one per run
+    before = F.array_max(F.filter("_dates", lambda d: d < F.col("run_date")))
+    later = attach_scalar(rows.withColumnsRenamed({v: f"new_{v}" for v in values}), dates).withColumn("previous_run_date", before)
+    earlier = rows.withColumnsRenamed({"run_date": "previous_run_date"} | {v: f"old_{v}" for v in values})
+    both = later.join(earlier, ["previous_run_date", "document_number"])
+    offices = lambda c: F.array_sort(F.array_distinct(F.filter(F.split(F.coalesce(c, F.lit("")), "; "), lambda x: x != "")))
+    differs = lambda *names: reduce(lambda a, b: a | b, [~F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}")) for n in names])
+    flags = {
+        "vendor_changed": differs("vendor_name"), "office_changed": differs("gh_office", "multiple_gh_offices"),
+        "entities_changed": offices("old_spsd_area_entities") != offices("new_spsd_area_entities"),
+    }
+    return both.withColumns(flags).where(" OR ".join(flags)).select(
+        "run_date", "previous_run_date", "document_number", *flags, *[f"{age}_{v}" for v in values for age in ("old", "new")]
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import (
+    blank_to_null,
     case_rules,
     contains_any,
     contains_text,
@@ -26,6 +27,8 @@ from ledgerloom.functions.parsing import int_parse_problem, parse_int_lenient
 from ledgerloom.operators.aggregates import sum_or_zero
 from ledgerloom.operators.joins import anti_join, gated_left_join, left_join, null_safe_join
 from ledgerloom.operators.windows import flag_duplicate_keys
+from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.workbooks import cast_to_schema, cell_range, named_by_own_header, parse_cell_ref
 
 # Operating-unit text of the footer row that closes each plan version.
 FOOTER_UNIT = "Office of U.S. Foreign Assistance Resources"
@@ -107,6 +110,18 @@ def hp_status_clean(hp_status: DataFrame) -> DataFrame:
     return hp_status.where(funded).select(*HP_COLUMNS)
 
 
+def imported_hp_status(grid: DataFrame, cells: str = "A3:W") -> DataFrame:
+    """The all-health-programming tracker from a cell range of its sheets, whose first row is the header.
+
+    Text is trimmed and an empty cell is missing; ``NA`` is an answer and stays.
+    """
+    schema = SCHEMAS["hp_status"]
+    header_row = parse_cell_ref(cells.split(":")[0])[0]
+    rows = named_by_own_header(cell_range(grid, cells), schema.names, header_row)
+    text = [blank_to_null(c, na_values=()).alias(c) for c in schema.names]
+    return cast_to_schema(rows.select(text), schema)
+
+
 def tbd_status_clean(tbd_status: DataFrame) -> DataFrame:
     """TBD tracker rows with an IM number; non-answers about HQ support become NULL."""
     hq = F.col("hq_support_needed")

@@ -53,11 +53,16 @@ def gh_rows(subaward_current: DataFrame) -> DataFrame:
     return subaward_current.where(F.col("managing_organization").contains(GH_MARK))
 
 
-def new_subawards(subaward_current: DataFrame, subaward_history: DataFrame) -> DataFrame:
-    """Subawards of multi-office GH awards that the history has not seen; repeats kept."""
+def unseen_subawards(subaward_current: DataFrame, subaward_history: DataFrame) -> DataFrame:
+    """Current rows of multi-office GH awards that the history has not seen, with all their columns."""
     candidates = gh_rows(subaward_current).where(F.col("multiple_gh_offices") == F.lit(True))
     seen = subaward_history.select(*SEEN_KEYS).distinct()
-    return anti_join(candidates, seen, SEEN_KEYS).select(*NEW_SUBAWARD_COLUMNS)
+    return anti_join(candidates, seen, SEEN_KEYS)
+
+
+def new_subawards(subaward_current: DataFrame, subaward_history: DataFrame) -> DataFrame:
+    """Subawards of multi-office GH awards that the history has not seen; repeats kept."""
+    return unseen_subawards(subaward_current, subaward_history).select(*NEW_SUBAWARD_COLUMNS)
 
 
 def new_awards(subaward_current: DataFrame, subaward_history: DataFrame, run_date: str) -> DataFrame:

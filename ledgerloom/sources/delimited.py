@@ -9,6 +9,8 @@ Values that do not parse as their declared type become NULL rather than failing
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,22 +18,45 @@ from pyspark.sql import types as T
 from ledgerloom.functions.expressions import blank_to_null
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read CSV files with a header into ``schema`` (columns matched by header name)."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema)
-        .csv(path)
+def _csv(spark: SparkSession, sep: str):
+    """Reader that keeps white space, quotes and line breaks inside fields as they are."""
+    return spark.read.options(
+        multiLine=True, escape='"', sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    cleaned = raw.select(*[blank_to_null(F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields])
-    return cleaned.select(*[_cast(f).alias(f.name) for f in schema.fields])
+
+
+def files_by_header(spark: SparkSession, path: str, sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path``, grouped by their header rows.
+
+    Only the first record of each file is read, one file after another: extracts come as a
+    few large files, not as many small ones.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        first = _csv(spark, sep).csv(file).first()
+        if first is not None:
+            groups.setdefault(tuple((name or "").strip("\ufeff \t\r\n") for name in first), []).append(file)
+    return groups
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read CSV files with a header into ``schema``.
+
+    Columns are found by the header of each file, so files may order them differently and
+    hold others besides. A file that lacks a column, or names it twice, is an error.
+    """
+    parts = []
+    for header, files in files_by_header(spark, path, sep).items():
+        wrong = [f.name for f in schema.fields if header.count(f.name) != 1]
+        if wrong:
+            raise ValueError(f"{files[0]}: column(s) {wrong} must stand in the header once, which is {list(header)}")
+        by_place = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        raw = _csv(spark, sep).option("header", True).schema(by_place).csv(files)
+        cells = [blank_to_null(F.col(f"c{header.index(f.name)}")).alias(f.name) for f in schema.fields]
+        parts.append(raw.select(cells))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionAll, parts).select(*[_cast(f).alias(f.name) for f in schema.fields])
 
 
 def _cast(field: T.StructField):

@@ -72,6 +72,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("hq_support_needed", S), ("additional_comments", S),
     ),
     "cross_bureau": _schema(("im_number", L), ("mechanism", S), ("managing_gh_entity", S)),
+    "award_reference_runs": _schema(
+        ("row_no", L), ("run_date", DT), ("document_number", S), ("vendor_name", S), ("managing_organization", S),
+        ("cor_aor_name", S), ("obligation_header_description", S), ("multiple_spsd_area_entities", B),
+        ("spsd_area_entities", S), ("as_of_date", DT), ("multiple_gh_offices", B), ("gh_office", S),
+    ),
 }
 
 
@@ -98,11 +103,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; known tables are checked against their schema.
 
     The schema found on the first read is remembered for the same unchanged path, so
-    later reads skip Spark's schema inference and read with that exact schema.
+    later reads skip Spark's schema inference and read with that exact schema. Changes on
+    remote storage can't be seen this way, so tables there are checked on every read.
     """
     path = table_path(folder, name)
     key = (path, _fingerprint(path))
-    if key in _CHECKED:
+    if key[1] is not None and key in _CHECKED:
         return spark.read.schema(_CHECKED[key]).parquet(path)
     df = spark.read.parquet(path)
     expected = SCHEMAS.get(name)

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.expressions import strip_blanks
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -149,12 +151,13 @@ def skip_banner(grid: DataFrame, rows: int) -> DataFrame:
 
 
 def cell_range(grid: DataFrame, a1_range: str) -> DataFrame:
-    """Rows and columns of an A1 rectangle such as ``A3:W5172``."""
+    """Rows and columns of an A1 rectangle such as ``A3:W5172``; ``A3:W`` goes down to the last row."""
     first, last = a1_range.split(":")
     r1, c1 = parse_cell_ref(first)
-    r2, c2 = parse_cell_ref(last)
+    r2, c2 = parse_cell_ref(last) if last[-1].isdigit() else (None, column_index(last.strip().upper()))
     sliced = F.transform(F.sequence(F.lit(c1), F.lit(c2)), lambda i: F.get(F.col("cells"), i))
-    return grid.where(F.col("row_no").between(r1, r2)).withColumn("cells", sliced)
+    rows = F.col("row_no") >= r1 if r2 is None else F.col("row_no").between(r1, r2)
+    return grid.where(rows).withColumn("cells", sliced)
 
 
 def named_by_position(grid: DataFrame, names: Sequence[str], keep_source: bool = True) -> DataFrame:
@@ -183,6 +186,21 @@ def named_by_header(grid: DataFrame, expected: Sequence[str] | None = None, keep
     return named_by_position(body, names, keep_source)
 
 
+def named_by_own_header(grid: DataFrame, names: Sequence[str], header_row: int) -> DataFrame:
+    """(path, sheet, row_no, then ``names``) of the rows below the header, found by each sheet's own header.
+
+    Sheets may order their columns differently. The headers, one row per sheet, are joined to the
+    rows as a table, so the plan is the same for one sheet and for very many. A name that a sheet
+    lacks gives NULLs there; of equal names the first counts.
+    """
+    spelled = F.transform("cells", lambda c: F.coalesce(strip_blanks(c), F.lit("")))
+    places = F.array(*[F.array_position(spelled, F.lit(n)).cast("int") - 1 for n in names])
+    headers = grid.where(F.col("row_no") == header_row).select("path", "sheet", places.alias("__places"))
+    body = grid.where(F.col("row_no") > header_row).join(headers, ["path", "sheet"], "left")
+    cell = lambda i: F.get("cells", F.get("__places", F.lit(i)))
+    return body.select("path", "sheet", "row_no", *[cell(i).alias(n) for i, n in enumerate(names)])
+
+
 def parameter_cell(grid: DataFrame, sheet: str, ref: str, name: str = "value") -> DataFrame:
     """One row per workbook with the text of one cell, e.g. ``Parameters!B7``."""
     row_no, col = parse_cell_ref(ref)

@@ -11,10 +11,13 @@ caller; nothing here deletes files.
 - ``append_absent``: add only rows whose key the log does not already hold, so a rerun
   or a restart after a stop never adds a key twice.
 - ``land_raw``: copy an input unchanged under ``(dataset, run_date)``.
+- ``publish``: replace a whole table without a gap for its readers (``read_published``).
+- ``archive_files``: keep original files byte for byte, with checksums.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -84,3 +87,53 @@ def land_raw(df: DataFrame, root: str, dataset: str, run_date: str) -> str:
     data sets with different schemas never share a parquet schema.
     """
     return overwrite_table(df, f"{root}/dataset={dataset}/run_date={run_date}")
+
+
+VERSIONS = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+def publish(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` by the rows of ``df``; returns the number of the new version.
+
+    The rows go to a folder of their own. Only when all of them are written does one more row in
+    the table's list of versions name this folder. Until then, and for good if the write stops,
+    readers get the version before. A table has one writer at a time. Old versions stay for
+    readers that still use them; whoever runs the table removes them in the end.
+    """
+    spark = df.sparkSession
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    last = read_or_empty(spark, f"{path}/versions", VERSIONS).agg(F.max("version")).first()[0]
+    version = (last or 0) + 1
+    spark.createDataFrame([(version, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return version
+
+
+def read_published(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The latest complete version of a published table, or the given one."""
+    versions = spark.read.schema(VERSIONS).parquet(f"{path}/versions")
+    if version is not None:
+        versions = versions.where(F.col("version") == version)
+    found = versions.orderBy(F.desc("version")).first()
+    if found is None:
+        raise ValueError(f"{path} has no version {version}")
+    return spark.read.parquet(f"{path}/{found['folder']}")
+
+
+def archive_files(spark: SparkSession, source: str, root: str, name: str, run_date: str) -> DataFrame:
+    """Archive the file (or files) at ``source`` byte for byte under the name and the run's date.
+
+    Returns (file_name, run_date, n_bytes, sha256), taken from the archived copy. Several files
+    are numbered in the order of their paths. A rerun for the date replaces its files only. A
+    file must be smaller than 2 GB.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "content")
+    number = files.select("path").orderBy("path").collect()
+    dated = f"{name} {run_date}"
+    names = [(row["path"], dated if len(number) == 1 else f"{dated} ({i})") for i, row in enumerate(number, 1)]
+    named = files.join(spark.createDataFrame(names, "path string, file_name string"), "path").select("file_name", "content")
+    place = overwrite_table(named, f"{root}/run_date={run_date}")
+    kept = spark.read.schema("file_name string, content binary").parquet(place)
+    return kept.select(
+        "file_name", F.lit(run_date).cast("date").alias("run_date"), F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
+    )
