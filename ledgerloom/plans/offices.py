@@ -28,7 +28,8 @@ OFFICE = "cto_aor_person_id_pa_office"
 SUBAWARD = ["document_number", "subaward_number", "subawardee_name", "subaward_description"]
 TRAITS = ["subawardee_country_name", "subaward_pop_country_name", "subaward_amount", "subaward_action_date"]
 WEIGHTS = [0.0, 0.1, 0.25, 0.5, 1.0]
-BUCKETS = 1 << 14  # hashed features; with the offices they bound the model's size
+BUCKETS = 1 << 12  # hashed features; with the offices they bound the size of the model
+SMOOTHING = 0.05  # far below one per feature, so that offices with many subawards have no advantage
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -54,20 +55,26 @@ def _award_records(labelled: DataFrame, n_offices: int) -> DataFrame:
 
 
 def _scores(rows: DataFrame, records: DataFrame, overall: list[float], model: NaiveBayesModel) -> DataFrame:
-    """Adds ``record`` (the award's, or the whole history's where it has none) and ``evidence``, the model's log likelihood by office."""
+    """Adds ``record`` (the award's, or the whole history's where it has none) and ``evidence``.
+
+    That is the model's log likelihood of each office in the record, less that of the likeliest.
+    """
     prior = F.array(*[F.lit(float(p)) for p in model.pi])
     rows = left_join(rows, records, ["document_number"]).withColumn("own", F.col("record").isNotNull())
     rows = rows.withColumn("record", F.coalesce("record", F.array(*[F.lit(n) for n in overall])))
-    evidence = F.zip_with(vector_to_array("rawPrediction"), prior, lambda a, b: a - b)
-    return model.transform(rows).withColumn("evidence", evidence)
+    likelihood = F.zip_with(vector_to_array("rawPrediction"), prior, lambda a, b: a - b)
+    rows = model.transform(rows).withColumn("evidence", F.zip_with("record", likelihood, lambda n, e: F.when(n > 0, e)))
+    rows = rows.withColumn("likeliest", F.array_max("evidence"))
+    return rows.withColumn("evidence", F.transform("evidence", lambda e: e - F.col("likeliest")))
+
+
+def _points(weight: float):
+    """Points of each office, in proportion to its probability; 0 for those that aren't in the record."""
+    return F.zip_with("record", "evidence", lambda n, e: F.when(n > 0, n * F.exp(weight * e)).otherwise(0.0))
 
 
-def _chances(weight: float):
-    """Probability of each office; 0 for those that aren't in the record."""
-    logs = F.zip_with("record", "evidence", lambda n, e: F.when(n > 0, F.log(n) + weight * e))
-    top = F.array_max(logs)
-    parts = F.transform(logs, lambda x: F.coalesce(F.exp(x - top), F.lit(0.0)))
-    return F.transform(parts, lambda x: x / F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
+def _total(points):
+    return F.aggregate(points, F.lit(0.0), lambda a, b: a + b)
 
 
 def suggested_offices(queue: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +102,7 @@ def suggested_offices(queue: DataFrame, history: DataFrame) -> tuple[DataFrame,
         # Every office takes part once without features, so that classes are the same in each model.
         blank = HashingTF(inputCol="t", outputCol="features", numFeatures=BUCKETS).transform(
             spark.createDataFrame([(float(i), ["none"]) for i in range(len(offices))], "label double, t array<string>"))
-        model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(rows.select("label", "features").unionByName(blank.select("label", "features")))
+        model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING).fit(rows.select("label", "features").unionByName(blank.select("label", "features")))
         counts = {r.label: float(r["count"]) for r in rows.groupBy("label").count().collect()}
         return _award_records(rows, len(offices)), [counts.get(float(i), 0.0) for i in range(len(offices))], model
 
@@ -103,17 +110,16 @@ def suggested_offices(queue: DataFrame, history: DataFrame) -> tuple[DataFrame,
     weight, figures = 0.0, (0, None, None, None)
     if not train.isEmpty() and not test.isEmpty():
         tried = _scores(test, *learned(train))
-        right = lambda w: F.get(_chances(w), F.col("label").cast("int"))
-        best = lambda w: F.array_position(_chances(w), F.array_max(_chances(w))) - 1 == F.col("label")
+        right = lambda w: F.get(_points(w), F.col("label").cast("int")) / _total(_points(w))
+        best = lambda w: F.array_position(_points(w), F.array_max(_points(w))) - 1 == F.col("label")
         losses = [F.avg(-F.log(F.greatest(right(w), F.lit(1e-6)))).alias(f"loss{i}") for i, w in enumerate(WEIGHTS)]
         hits = [F.avg(best(w).cast("double")).alias(f"hit{i}") for i, w in enumerate(WEIGHTS)]
         row = tried.agg(F.count("*").alias("n"), *losses, *hits).first()
         chosen = int(np.argmin([round(row[f"loss{i}"], 9) for i in range(len(WEIGHTS))]))
         weight, figures = WEIGHTS[chosen], (row["n"], row[f"hit{chosen}"], row["hit0"], WEIGHTS[chosen])
-    scored = _scores(with_features(asked), *learned(labelled)).withColumn("chances", _chances(weight))
-    top = F.array_max("chances")
-    seen = F.aggregate("record", F.lit(0.0), lambda a, b: a + b)
+    scored = _scores(with_features(asked), *learned(labelled)).withColumn("points", _points(weight))
+    top, seen = F.array_max("points"), _total("record")
     # The office may be one that the award has not had so far.
-    sure = top * F.when(F.col("own"), seen / (seen + 1)).otherwise(1.0)
-    place = (F.array_position("chances", top) - 1).cast("int")
+    sure = top / _total("points") * F.when(F.col("own"), seen / (seen + 1)).otherwise(1.0)
+    place = (F.array_position("points", top) - 1).cast("int")
     return scored.select(*SUBAWARD, F.get(names, place).alias("suggested_office"), sure.alias("confidence")), spark.createDataFrame([figures], kinds)

@@ -10,6 +10,7 @@ Values that do not parse as their declared type become NULL rather than failing
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def files_by_header(spark: SparkSession, path: str, sep: str = ",") -> dict[tupl
     few large files, not as many small ones.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
         first = _csv(spark, sep).csv(file).first()
         if first is not None:
             groups.setdefault(tuple((name or "").strip("\ufeff \t\r\n") for name in first), []).append(file)
