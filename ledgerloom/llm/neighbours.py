@@ -155,6 +155,8 @@ def measured_window(vectors: DataFrame, places: DataFrame, is_query: Column, k:
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, orderings: int = ORDERINGS) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for every row where ``is_query`` holds."""
     vectors = materialize(usable_vectors(embeddings), "vectors")
+    if vectors.where(is_query).isEmpty():
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     places = materialize(curve_orders(vectors, orderings), "places")
     window = measured_window(vectors, places, is_query, k, recall)
     block = (F.col("place") / BLOCK).cast("long")

@@ -5,8 +5,9 @@ occurs earlier (in a document with a smaller id, or further up in the same one)
 repeated; all lines that repeated windows cover are removed. Single lines that recur on
 their own stay, as headings and table rules do.
 
-Lines are compared without the white space around them, and blank lines are no lines: they count towards no
-window and go only where they lie within a removed passage.
+Lines are compared without the white space around them, but with all that stands inside. Blank lines
+are no lines: they count towards no window and go only where they lie within a removed passage.
+Windows are told apart by 128-bit hashes.
 
 Rows: documents with fewer than three lines, and missing or empty texts, stay as they are.
 Of fully equal rows (id and text) every one keeps its first copy of a passage. Documents
@@ -41,13 +42,15 @@ def _inked_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, first, last, hash) for every three neighbouring lines; first and last are line numbers."""
+    """(doc_id, text_key, first, last, hash, hash2) for every three neighbouring lines; first and last are line numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tv.chunks(batches):
             starts, inked, at, inked_at = _inked_lines(data, offsets)
-            ink = np.flatnonzero(INK[data])  # a line's hash starts at its first visible character
-            hashes = tv.grams(tv.hash_pieces(data, ink[np.searchsorted(ink, starts[inked])], INK, fold=False), WINDOW)
+            ink = np.flatnonzero(INK[data])  # a line counts from its first visible character to its last
+            begin = ink[np.searchsorted(ink, starts[inked])]
+            end = ink[np.searchsorted(ink, np.append(starts[1:], len(data))[inked]) - 1] + 1
+            hashes, others = (tv.grams(tv.hash_spans(data, begin, end, seed), WINDOW) for seed in (0, 1))
             if not len(hashes):
                 continue
             lines = np.flatnonzero(inked)
@@ -59,12 +62,12 @@ def line_windows(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id").take(pa.array(owner)), rows.column("text_key").take(pa.array(owner)),
-                    pa.array(number[first]), pa.array(number[first + WINDOW - 1]), pa.array(tv.as_long(hashes[first])),
+                    pa.array(number[first]), pa.array(number[first + WINDOW - 1]), pa.array(tv.as_long(hashes[first])), pa.array(tv.as_long(others[first])),
                 ],
-                ["doc_id", "text_key", "first", "last", "hash"],
+                ["doc_id", "text_key", "first", "last", "hash", "hash2"],
             )
 
-    return keyed(documents).mapInArrow(run, "doc_id long, text_key long, first long, last long, hash long")
+    return keyed(documents).mapInArrow(run, "doc_id long, text_key long, first long, last long, hash long, hash2 long")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +93,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of ``text``, plus ``__lines`` and ``__removed`` (counts of lines)."""
     windows = materialize(line_windows(documents), "line-windows")
     place = F.struct("doc_id", "text_key", "first")
-    firsts = windows.groupBy("hash").agg(F.min(place).alias("_place"), F.count("*").alias("_n")).where("_n > 1").select("hash", "_place")
-    later = windows.join(firsts, "hash").where(~place.eqNullSafe(F.col("_place")))
+    same = ["hash", "hash2"]
+    firsts = windows.groupBy(same).agg(F.min(place).alias("_place"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    later = windows.join(firsts, same).where(~place.eqNullSafe(F.col("_place")))
     spans = later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("__spans"))
     marked = join_findings(documents, materialize(spans, "repeated-lines"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)

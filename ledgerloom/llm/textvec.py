@@ -120,6 +120,14 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, keep: np.ndarray, fold: bo
     return mix(sums * _power("down", pow(_BASE, -1, 2**64), len(data))[starts])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit hash of all bytes of each span; hashes with different seeds are independent."""
+    values = mix(_BYTE_VALUES + np.uint64(seed)) if seed else _BYTE_VALUES
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power("up", _BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("down", pow(_BASE, -1, 2**64), len(data) + 1)[starts])
+
+
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` neighbours, in order; one entry per possible start."""
     n = len(hashes) - size + 1

@@ -125,6 +125,26 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc", 4: None, 5: "", 6: "q\nr"}
 
 
+def test_repeated_lines_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines.tv, "CHUNK_BYTES", 300)
+    draw = random.Random(8)
+    lines = ["return a b", "return a\tb", "return a  b", " return a b ", "\treturn a b\r", "", " \t", "x", "é", "x y"]
+    rows = [(i, "\n".join(draw.choices(lines, k=draw.randint(0, 14)))) for i in range(120)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        own = text.split("\n")
+        inked = [(n, line.strip(" \t\r")) for n, line in enumerate(own) if line.strip(" \t\r")]
+        gone = set()
+        for three in zip(inked, inked[1:], inked[2:], strict=False):
+            words = tuple(line for _, line in three)
+            if words in seen:
+                gone.update(range(three[0][0], three[2][0] + 1))
+            seen.add(words)
+        expected[i] = "\n".join(line for n, line in enumerate(own) if n not in gone)
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, first int, hash string").repartition(4)
+    assert {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(table).collect()} == expected
+
+
 def test_personal_data_is_found_and_disclosing_words_go(spark):
     rows = [(i, f"word{i} the Zanzibar desk writes to ann@mail.example today") for i in range(6)]  # made-up address
     rows += [(10 + i, "the desk writes today and the word is out") for i in range(40)]
