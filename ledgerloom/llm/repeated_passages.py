@@ -288,13 +288,17 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
     found = shards.where("key IS NULL").select("doc_id", "text_key", "start", "n")
     rest = shards.where("key IS NOT NULL").withColumn("passage", F.xxhash64("bytes"))
     found = found.unionByName(_later_copies(rest.drop("bytes"), ["key", "passage"]))
-    rest = rest.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "text_key", "start", "n", "bytes")).alias("first"))
-    rest = materialize(rest.select("key", "first.*"), "different-passages")
-    crowded = materialize(rest.groupBy("key").agg(F.sum("n").alias("_n")).where(F.col("_n") > CROWDED).select("key"), "crowded-keys")
+    sizes = rest.groupBy("key", "passage").agg(F.max("n").alias("n")).groupBy("key").agg(F.sum("n").alias("_n"))
+    crowded = materialize(sizes.where(F.col("_n") > CROWDED).select("key"), "crowded-keys")
+
+    def different(rows: DataFrame) -> DataFrame:
+        """The first of equal passages."""
+        return rows.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "text_key", "start", "n", "bytes")).alias("first")).select("key", "first.*")
+
     if not crowded.isEmpty():
-        found = found.unionByName(_crowded_repeats(rest.join(bounded_broadcast(crowded), "key", "left_semi"), length))
+        found = found.unionByName(_crowded_repeats(different(rest.join(bounded_broadcast(crowded), "key", "left_semi")), length))
         rest = rest.join(bounded_broadcast(crowded), "key", "left_anti")
-    rest = rest.repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
+    rest = different(rest).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
     return found.unionByName(rest.mapInArrow(_merge(length), RUNS))
 
 
