@@ -1,11 +1,7 @@
 """Approximate summaries for very large subaward files, plus reproducible sampling.
 
-- ``heavy_hitters``: the most frequent values in one pass. Each partition keeps a
-  Misra-Gries summary of at most ``counters`` entries (Arrow batches counted with
-  pandas), the summaries are merged by summing, and the top ``k`` estimates are taken.
-  Every estimate is at most the true count and at least the true count minus
-  ``N / (counters + 1)``, whatever the partitioning (summaries are mergeable). Only the
-  summaries are shuffled, never the distinct values of the whole file.
+- ``heavy_hitters``: the most frequent values in one pass, with Spark's ``approx_top_k``
+  sketch. Only the sketches are shuffled, never the distinct values of the whole file.
 - ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``) with a chosen error.
 - ``approx_quantiles``: Spark's ``percentile_approx``, whose rank error is at most
   ``n / accuracy``.
@@ -16,56 +12,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _trim_summary(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count and keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summary(column: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[column].dropna()
-            if values.empty:
-                continue
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * counters:
-                counts = _trim_summary(counts, counters)
-        counts = _trim_summary(counts, counters)
-        yield pd.DataFrame({"value": counts.index.astype(str), "est": counts.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, k: int, tracked: int = 10_000) -> DataFrame:
     """Top ``k`` values of a text column by estimated count: (rank, value, est_count).
 
-    NULLs are ignored. The estimate of every value is within ``N / (counters + 1)`` of
-    its true count, where ``N`` is the number of non-NULL rows.
+    NULLs are ignored. The sketch follows up to ``tracked`` values at a time; an estimate is off
+    by at most about ``3 * N / tracked``, where ``N`` is the number of non-NULL rows.
     """
-    from pyspark.sql import Window
-
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("est", T.LongType())])
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(column, counters), schema
-    )
-    merged = summaries.groupBy("value").agg(F.sum("est").alias("est_count"))
-    top = merged.orderBy(F.col("est_count").desc(), F.col("value").asc()).limit(k)
-    # The window sees only the k rows kept by the limit.
-    w = Window.orderBy(F.col("est_count").desc(), F.col("value").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "value", "est_count")
+    rows = df.select(F.col(column).cast("string").alias("value")).where("value IS NOT NULL")
+    found = rows.agg(F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("value"))))
+    places = found.select(F.posexplode(ordered).alias("at", "t"))
+    return places.select((F.col("at") + 1).cast("int").alias("rank"), F.col("t.value").alias("value"), (-F.col("t.less")).alias("est_count"))
 
 
 def approx_distinct(c: str | Column, relative_error: float = 0.01) -> Column:

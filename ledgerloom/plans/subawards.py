@@ -303,11 +303,11 @@ def subaward_amount_quantiles(subaward_current: DataFrame, accuracy: int = 10000
     return grouped.select("managing_organization", "n", F.col("__q")[0].alias("median"), F.col("__q")[1].alias("p90"))
 
 
-def approx_top_subawardees(subaward_current: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """The ``k`` subawardees named on the most rows, estimated in one pass (Misra-Gries summaries)."""
+def approx_top_subawardees(subaward_current: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` subawardees named on the most rows, estimated in one pass."""
     from ledgerloom.operators.sketches import heavy_hitters
 
-    top = heavy_hitters(subaward_current, "subawardee_name", k, counters)
+    top = heavy_hitters(subaward_current, "subawardee_name", k)
     return top.select("rank", F.col("value").alias("subawardee_name"), "est_count")
 
 

@@ -53,17 +53,17 @@ def test_quantiles_rank_within_one_percent(spark, folder_name):
             assert min(abs(k - target) for k in ranks) <= tol
 
 
-def test_heavy_hitters_error_bound_with_small_summaries(spark):
+def test_heavy_hitters_error_bound_with_a_small_sketch(spark):
     # Made-up skewed names: one value holds a third of the rows.
     rows = [("hot",)] * 3000 + [(f"name{i % 700}",) for i in range(6000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "name string").repartition(7)
-    counters = 50
-    got = heavy_hitters(df, "name", 5, counters=counters).collect()
+    tracked = 50
+    got = heavy_hitters(df, "name", 5, tracked).collect()
     true = Counter(r[0] for r in rows if r[0] is not None)
     n = sum(true.values())
     assert got[0].value == "hot"
     for r in got:
-        assert 0 <= true[r.value] - r.est_count <= n / (counters + 1)
+        assert abs(true[r.value] - r.est_count) <= 3 * n / tracked
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
