@@ -141,8 +141,8 @@ def extract_as_of_date(obligations: DataFrame, extract: str = "HL") -> DataFrame
     return param.select(parse_mdy_date(F.col("__p.report_parameter")).alias("as_of_date"))
 
 
-def award_master(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
-    """One master row per award with entity list, multi-entity flag and the report's as-of date.
+def award_rows(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
+    """One row per award with entity list and multi-entity flag; it depends on the award's own lines only.
 
     The distinct lines are aggregated once; the entity summary and the first award row
     both start from that aggregate, so the extract is shuffled once for both.
@@ -150,8 +150,12 @@ def award_master(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
     lines = first_seen_lines(obligations)
     summary = entity_summary(_area_lines(lines, spsd_areas))
     rows = first_award_rows_of_lines(lines)
-    master = null_safe_join(rows, summary, ["document_number", "obligation_header_description"], "left")
-    return attach_scalar(master, extract_as_of_date(obligations)).select(*MASTER_COLUMNS)
+    return null_safe_join(rows, summary, ["document_number", "obligation_header_description"], "left")
+
+
+def award_master(obligations: DataFrame, spsd_areas: DataFrame) -> DataFrame:
+    """One master row per award, with the report's as-of date on each."""
+    return attach_scalar(award_rows(obligations, spsd_areas), extract_as_of_date(obligations)).select(*MASTER_COLUMNS)
 
 
 def office_summary(subaward_history: DataFrame) -> DataFrame:
