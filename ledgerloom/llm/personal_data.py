@@ -93,18 +93,22 @@ def disclosing_words(found: DataFrame, documents: DataFrame, threshold: float) -
     copies = documents.groupBy(text_key().alias("text_key")).agg(F.count("*").alias("copies")).where("copies > 1")
     copies = materialize(copies, "equal-texts")
     total = documents.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
-    each = found.dropDuplicates(["text_key"]).select("text_key", F.explode(F.array_distinct("entities.value")).alias("entity"), "text")
-    near = each.select("text_key", "entity", F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word"))
-    near = materialize(near.where("word != ''"), "words-with-entities")
-    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("both"))
-    entities = each.groupBy("entity").agg(F.count("*").alias("holders"))
+    single = materialize(found.dropDuplicates(["text_key"]).select("text_key", F.array_distinct("entities.value").alias("values"), "text"), "texts-with-entities")
+    each = single.select("text_key", F.explode("values").alias("entity"))
+    entities = materialize(each.groupBy("entity").agg(F.count("*").alias("holders")), "entity-counts")
     # Each of n equal texts counts as 1/n, so that together they are one.
     texts = documents.select(text_key().alias("text_key"), "text").join(bounded_broadcast(copies), "text_key", "left")
     held = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
-    held = held.groupBy("word").agg(F.round(F.sum("part")).alias("documents")).join(near.select("word").distinct(), "word")
+    held = held.groupBy("word").agg(F.round(F.sum("part")).alias("documents"))
+    # A word in more documents than this can't reach the threshold, even if it stood wherever the most frequent entity does.
+    most = entities.agg(F.max("holders")).first()[0] or 0
+    held = held.where(F.col("documents") <= 1 + most * (max(total, 1) / max(most, 1)) ** (1 - threshold))
+    words = single.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), WORDS))).alias("word")).where("word != ''")
+    near = materialize(words.join(held, "word").join(each, "text_key"), "words-with-entities")
+    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("both"), F.max("documents").alias("documents"))
     share = F.col("holders") / F.lit(max(total, 1))
     told = F.log(F.col("both") / F.col("documents") / share) / -F.log(share)
-    telling = pairs.join(bounded_broadcast(materialize(held, "word-counts")), "word").join(entities, "entity").where((share < 1) & (told >= threshold))
+    telling = pairs.join(entities, "entity").where((share < 1) & (told >= threshold))
     telling = bounded_broadcast(materialize(telling.select("entity", "word"), "telling-words"))
     return near.join(telling, ["entity", "word"]).groupBy("text_key").agg(F.array_sort(F.collect_set("word")).alias("words"))
 
