@@ -1,14 +1,16 @@
 """One entity id per organization across vendor, subawardee and partner names.
 
-Names are linked when they share a *key*: the canonical form (lower case, accents
-folded, '&' read as 'and', punctuation dropped, white space collapsed, legal-form words
-such as 'Inc.' or 'Ltd' removed) or the same form with its words sorted (so 'Hope
-Zenmo Care' and 'Zenmo Hope Care' meet). Names and keys form a bipartite graph whose
-connected components are the entities; no pair of names is ever enumerated, so a key
-shared by many spellings costs one edge per spelling.
-
-The entity id is a stable hash of the component's smallest node, and the entity name
-is its most frequent spelling (ties by code point).
+Names are one entity when they agree in the *form*: lower case, accents folded, '&' read as
+'and', punctuation dropped, white space collapsed, legal-form words such as 'Inc.' or 'Ltd'
+removed, and the words sorted (so 'Hope Zenmo Care' and 'Zenmo Hope Care' meet).
+
+A form is taken for a misspelling of another when one slip in one long word turns it into
+the other, and the other occurs at least ``SLIP_RATIO`` times as often. The ratio keeps apart
+organizations whose names merely look alike, because both of those are in regular use. Forms
+meet by the text that a slip leaves unchanged, so no pair of names is ever enumerated.
+
+The entity id is a stable hash of the form, and the entity name is its most frequent
+spelling (ties by code point).
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import materialize
 
 # Accented Latin letters and their plain forms, position by position.
 ACCENTED = "àáâãäåāçćčèéêëēęěìíîïīñńňòóôõöøōùúûüūýÿšžł"
@@ -27,6 +30,12 @@ LEGAL_FORMS = ["inc", "incorporated", "llc", "ltd", "limited", "co", "corp", "co
 # Placeholder text that names no organization.
 PLACEHOLDERS = ["na", "n a", "tbd", "none", "unknown", "to be determined"]
 
+# How much more frequent a form has to be for its neighbour to count as a misspelling of it.
+SLIP_RATIO = 100
+
+# Shorter words, and words with digits, are taken as written: there one letter often tells names apart.
+SLIP_LETTERS = 6
+
 
 def canonical_name(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
@@ -51,6 +60,51 @@ def name_occurrences(sources: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("name").isNotNull())
 
 
+def _long_words(forms: DataFrame) -> DataFrame:
+    """(entity, n, word, rest) for each word of ``forms`` that may hold a slip; ``rest`` is the form without it."""
+    words = F.split("entity", " ")
+    return (
+        forms.select("entity", "n", F.posexplode(words).alias("at", "word"))
+        .where(F.col("word").rlike(rf"^\p{{L}}{{{SLIP_LETTERS},}}$"))
+        .select("entity", "n", "word", F.array_join(F.filter(words, lambda w, i: i != F.col("at")), " ").alias("rest"))
+    )
+
+
+def misspellings(forms: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:
+    """(entity, meant) for each form of ``forms`` (entity, n) that is a misspelling of a frequent one.
+
+    A slip is a letter too many, a letter missing, a wrong letter or two neighbouring letters
+    swapped. The first letter of a word is taken as written, for it is hardly ever wrong. Of several possible forms the most frequent one is meant (ties by code point).
+    A form that is a misspelling itself is never meant.
+    """
+    word, places = F.col("word"), F.sequence(F.lit(2), F.length("word"))
+    before, after = (lambda i: F.substr(word, F.lit(1), i - 1)), (lambda i: F.substr(word, i + 1))
+    plain = F.array(F.concat(F.lit("="), word))
+    shorter = F.transform(places, lambda i: F.concat(before(i), after(i)))
+    masked = F.transform(places, lambda i: F.concat(before(i), F.lit("*"), after(i)))
+    swapped = F.transform(
+        F.slice(places, F.lit(1), F.length("word") - 2),
+        lambda i: F.concat(F.lit("="), before(i), F.substr(word, i + 1, F.lit(1)), F.substr(word, i, F.lit(1)), F.substr(word, i + 2)),
+    )
+    too_many = F.transform(shorter, lambda w: F.concat(F.lit("="), w))
+    lacking = F.transform(shorter, lambda w: F.concat(F.lit("+"), w))
+    # What is written meets what is meant in: a whole word, a word that lacks a letter, or one with a masked letter.
+    written = F.concat(too_many, swapped, F.array(F.concat(F.lit("+"), word)), masked)
+    meant = F.concat(plain, lacking, masked)
+
+    frequent = _long_words(forms.where(F.col("n") >= ratio)).select("rest", F.explode(F.array_distinct(meant)).alias("key"), "entity", "n")
+    # The smallest struct is the most frequent form; one row per key, so the join can't fan out.
+    frequent = frequent.groupBy("rest", "key").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("entity").alias("meant"))).alias("top"))
+    asked = _long_words(forms).select("rest", F.explode(F.array_distinct(written)).alias("key"), "entity", "n")
+    found = (
+        asked.join(frequent, ["rest", "key"])
+        .where(-F.col("top.k") >= F.col("n") * ratio)
+        .groupBy("entity").agg(F.min("top").alias("top")).select("entity", "top.meant")
+    )
+    found = materialize(found, "misspellings")
+    return found.join(found.select(F.col("entity").alias("meant")), "meant", "left_anti").select("entity", "meant")
+
+
 def resolve_entities(occurrences: DataFrame) -> DataFrame:
     """Entity per distinct name: (name, canonical_name, entity_id, entity_name, n_sources, n_rows)."""
     names = (
@@ -61,6 +115,9 @@ def resolve_entities(occurrences: DataFrame) -> DataFrame:
         .where((F.col("canonical_name") != "") & ~F.col("canonical_name").isin(PLACEHOLDERS))
         .withColumn("entity", sorted_words(F.col("canonical_name")))
     )
+    names = materialize(names, "names")
+    meant = misspellings(names.groupBy("entity").agg(F.sum("n_rows").alias("n")))
+    names = names.join(meant, "entity", "left").withColumn("entity", F.coalesce("meant", "entity")).drop("meant")
     # Most frequent spelling, ties by code point: a mergeable min, so a large entity is
     # reduced map-side rather than sorted in one task.
     best = names.groupBy("entity").agg(F.min(F.struct((-F.col("n_rows")).alias("k"), F.col("name"))).alias("__b")).select(
