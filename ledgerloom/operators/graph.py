@@ -5,10 +5,12 @@ value, or to one of their number, and never pairwise.
 
 Algorithm: contraction. Each round every remaining node picks the neighbour that comes
 first in a shuffled order (a hash of the id and the round), the links so chosen are
-followed to their end, and every edge is redrawn between those ends. Loops and repeated
-edges go. At least half of the nodes that still have edges disappear per round, so any
-graph of n nodes ends within log2(n) rounds, long chains included, and the shuffled order
-keeps the chosen links short. At last each node gets the smallest id of its component.
+followed for two steps, and every edge is redrawn between the nodes they lead to. Loops and
+repeated edges go. A link need not be followed to its end: its edges then still join the
+nodes on the way, and later rounds contract those. Nodes that nobody picked disappear, a
+share of every chain and all leaves of a star, so the rounds grow with the logarithm of the
+graph. The links of all rounds are applied to the nodes once, at the end, and each node
+gets the smallest id of its component.
 
 A node can have a large share of all edges. What joins such edges is written out first, one
 row per node, so adaptive execution can split the hot node's edges over tasks.
@@ -30,7 +32,7 @@ def _follow(links: DataFrame, via: DataFrame) -> DataFrame:
     )
 
 
-def _roots(edges: DataFrame, turn: int) -> DataFrame:
+def _contraction(edges: DataFrame, turn: int) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b; both directions given)."""
     order = F.xxhash64(F.col("b"), F.lit(turn))
     picked = materialize(
@@ -41,13 +43,7 @@ def _roots(edges: DataFrame, turn: int) -> DataFrame:
     links = picked.join(back, picked.root == back["_at"]).select(
         "node", F.when((F.col("_back") == F.col("node")) & (F.col("node") < F.col("root")), F.col("node")).otherwise(F.col("root")).alias("root")
     )
-    while True:
-        links = materialize(links, "graph-links")
-        twice = _follow(links, links)
-        on = twice.select("node", F.col("root").alias("_on"))
-        if links.join(on, "node").where("root != _on").isEmpty():
-            return links
-        links = _follow(twice, twice)
+    return materialize(_follow(links, links), "graph-links")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -60,14 +56,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     nodes = e.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     both = e.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
     rest = materialize(both.select("e.*").where("a != b").distinct(), "graph-edges")
-    found = materialize(nodes.select("node", F.col("node").alias("root")), "graph-nodes")
-    turn = 0
+    rounds = []
     while not rest.isEmpty():
-        roots = _roots(rest, turn)
-        found = materialize(_follow(found, roots), "graph-nodes")
+        roots = _contraction(rest, len(rounds))
         half = _follow(rest.select(F.col("b").alias("node"), F.col("a").alias("root")), roots)
         full = _follow(half.select(F.col("root").alias("node"), F.col("node").alias("root")), roots)
         rest = materialize(full.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b").distinct(), "graph-edges")
-        turn += 1
+        rounds.append(roots)
+    found = nodes.select("node", F.col("node").alias("root"))
+    for roots in rounds:
+        found = _follow(found, roots)
+    found = materialize(found, "graph-nodes")
     least = materialize(found.groupBy("root").agg(F.min("node").alias("component")), "graph-components")
     return found.join(least, "root").select("node", "component")
