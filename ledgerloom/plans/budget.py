@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import case_rules, contains_text, positive
 from ledgerloom.operators.aggregates import count_distinct_with_null, sorted_distinct_text, strict_sum, sum_or_zero
-from ledgerloom.operators.columns import sort_rows
+from ledgerloom.operators.columns import drop_columns, drop_range, relocate, select_columns, select_range, sort_rows
 from ledgerloom.operators.joins import anti_join, left_join, null_safe_join
 from ledgerloom.operators.reshape import unpivot_with_position
-from ledgerloom.sources.tables import AREA_COLUMNS
+from ledgerloom.sources.tables import AREA_COLUMNS, SCHEMAS
 
 # Planning cycle text of the report footer row at the bottom of every budget export.
 FOOTER_CYCLE = "Office of U.S. Foreign Assistance Resources"
@@ -37,18 +37,10 @@ PARTNER_VIEW_COLUMNS = [
     "record_type", "funding_category", "total_planned_funding", "tbd_flag", "partner_type_from_mech_file",
 ]
 
-MATRIX_COLUMNS = [
-    "line_id", "planning_cycle", "operating_unit", "ou_type", "ou_designation", "funding_agency", "mechanism_id",
-    "mechanism_areas", "mechanism_name", "award_number", "prime_partner_duns", "partner_name", "partner_org_type",
-    "is_indigenous_partner", "record_type", "initiative", "funding_category", "agyw", "gbv", "gender_equality",
-    "msm_tg_key_pops", "sw_key_pops", "applied_pipeline_amount", "total_planned_funding", "tbd_flag",
-]
-
-ROLLUP_COLUMNS = [
-    "planning_cycle", "operating_unit", "ou_type", "ou_designation", "funding_agency", "mechanism_id",
-    "mechanism_areas", "mechanism_name", "award_number", "prime_partner_duns", "partner_name", "partner_org_type",
-    "is_indigenous_partner", "record_type", "tbd_flag", "total_planned_funding", "partner_type_from_mech_file",
-    "partner_type_final",
+# What describes a mechanism, as it follows the agency in the published tables.
+MECHANISM_COLUMNS = [
+    "mechanism_id", "mechanism_areas", "mechanism_name", "award_number", "prime_partner_duns", "partner_name",
+    "partner_org_type", "is_indigenous_partner",
 ]
 
 
@@ -98,14 +90,23 @@ def mechanism_areas(budget_lines: DataFrame) -> DataFrame:
 def matrix_with_partner_type(
     budget_lines: DataFrame, operating_units: DataFrame, partner_types: DataFrame
 ) -> DataFrame:
-    """The published matrix columns plus the partner type, before CIRC and SE are dropped."""
-    lines = enriched_lines(budget_lines, operating_units, partner_types)
-    return left_join(lines, mechanism_areas(budget_lines), ["mechanism_id"])
+    """The published matrix columns in their order, followed by the partner type.
+
+    Only the declared columns of the budget lines are taken, so the ranges below hold the
+    same columns whatever else an extract carries.
+    """
+    declared = select_columns(budget_lines, SCHEMAS["budget_lines"].names)
+    lines = enriched_lines(declared, operating_units, partner_types)
+    matrix = left_join(lines, mechanism_areas(budget_lines), ["mechanism_id"])
+    matrix = relocate(matrix, ["ou_type", "ou_designation"], after="operating_unit")
+    matrix = relocate(matrix, MECHANISM_COLUMNS, after="funding_agency")
+    matrix = relocate(matrix, ["partner_type_from_mech_file"], after="tbd_flag")
+    return drop_range(matrix, "circ", "se")
 
 
 def budget_matrix(budget_lines: DataFrame, operating_units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Enriched budget matrix as published: unit attributes, area list and TBD flag, no CIRC/SE."""
-    return matrix_with_partner_type(budget_lines, operating_units, partner_types).select(*MATRIX_COLUMNS)
+    return select_range(matrix_with_partner_type(budget_lines, operating_units, partner_types), "line_id", "tbd_flag")
 
 
 def partner_type_final():
@@ -127,10 +128,10 @@ def mechanism_rollup(budget_lines: DataFrame, operating_units: DataFrame, partne
     matrix = matrix_with_partner_type(budget_lines, operating_units, partner_types)
     funding_keys = ["planning_cycle", "mechanism_id", "partner_name"]
     funding = matrix.groupBy(*funding_keys).agg(strict_sum("total_planned_funding").alias("total_planned_funding"))
-    described = [c for c in ROLLUP_COLUMNS if c not in ("total_planned_funding", "partner_type_final")]
-    descriptions = matrix.select(*described).distinct()
+    descriptions = drop_columns(drop_range(matrix, "initiative", "total_planned_funding"), ["line_id"]).distinct()
     rolled = null_safe_join(descriptions, funding, funding_keys, "left")
-    return rolled.withColumn("partner_type_final", partner_type_final()).select(*ROLLUP_COLUMNS)
+    rolled = relocate(rolled, ["total_planned_funding"], before="partner_type_from_mech_file")
+    return rolled.withColumn("partner_type_final", partner_type_final())
 
 
 def mechanism_rollup_sorted(rollup: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import runs
-from ledgerloom.plans import operating_plan, subaward_review, subawards, travel
+from ledgerloom.plans import budget, operating_plan, subaward_review, subawards, travel
 from ledgerloom.sources import workbooks, writers
 from ledgerloom.sources.delimited import read_delimited
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -115,3 +115,22 @@ def test_trips_are_dated_by_the_file_they_came_from(spark):
         trips.toPandas().to_parquet(f"{folder}/{name}.parquet")
     got = travel.travel_folder_report(travel.read_extracts(spark, folder), "talk").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, "Kenya", "Peru", 1), (dt.date(2022, 12, 31), "Kenya", "Peru", 1)], key=str)
+
+
+def test_a_replaced_table_is_checked_again(spark):
+    folder = fresh()
+    units = spark.createDataFrame([("A", "B", "C")], SCHEMAS["operating_units"])
+    units.write.parquet(f"{folder}/operating_units.parquet")
+    assert read_table(spark, folder, "operating_units").count() == 1
+    units.drop("ou_type").write.mode("overwrite").parquet(f"{folder}/operating_units.parquet")
+    with pytest.raises(ValueError, match="ou_type"):
+        read_table(spark, folder, "operating_units")
+
+
+def test_budget_tables_ignore_undeclared_and_reordered_columns(spark):
+    tables = [spark.read.parquet(f"{data_dir('odd')}/{n}.parquet") for n in ("budget_lines", "operating_units", "partner_types")]
+    lines = tables[0].select(*reversed(tables[0].columns), F.lit("x").alias("remark"))
+    for report in (budget.budget_matrix, budget.mechanism_rollup):
+        want, got = report(*tables), report(lines, *tables[1:])
+        assert_same_rows(got.collect(), [tuple(r) for r in want.collect()], want.columns)
+        assert got.columns == want.columns
