@@ -8,8 +8,9 @@ inner product of the original vectors in double precision.
 
 The window is measured, not guessed: for a bounded sample of queries the true neighbours are
 found among all vectors, and the window becomes the smallest that would have found the share
-``recall`` of them. Clustered data need narrow windows; vectors without any structure, whose
-neighbours are hardly nearer than all others, need wide ones.
+``recall`` of them. So is the number of orderings that are searched: the one whose windows hold
+the fewest vectors. Clustered data need narrow windows in several orderings; vectors without any
+structure, whose neighbours are hardly nearer than all others, need one wide window.
 
 Rows: vectors that are NULL, zero, of another length than most, or hold a NULL, infinite or
 undefined component take no part. Of rows that share an id the smallest vector counts. Fewer candidates than asked for
@@ -29,7 +30,10 @@ from ledgerloom.session import materialize
 
 DIRECTIONS, BITS = 4, 12  # of the curve
 ORDERINGS = 10
-BLOCK = 2048  # vectors that a task compares at once
+BLOCK = 2048  # vectors that a task compares at once, at least
+VALUES = 1 << 21  # components of the vectors that it holds, at most
+SCORES, PAIRS, GROUPED = 1 << 21, 1 << 15, 32  # scores and exact products made at once; scores of which the best is taken first
+TURNS = 4  # tasks per shuffle partition, at most
 SAMPLE = 200  # queries, at most, whose true neighbours set the window
 FOUND = "query_id long, ids array<long>, scores array<double>"
 
@@ -104,29 +108,43 @@ def curve_orders(vectors: DataFrame, orderings: int) -> DataFrame:
 def _best(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
     """The k nearest of the vectors for each query, the query itself left out.
 
-    The last digits of a matrix product depend on its shape. It only selects; the scores are
-    summed anew pair by pair, so that a pair has one score wherever it is found.
+    A matrix product in single precision only selects, with room for its error; the scores are
+    summed anew pair by pair in double precision, so that a pair has one score wherever it is found.
     """
-    scores = queries @ vectors.T
-    scores[query_ids[:, None] == ids[None, :]] = -np.inf
-    found, values = [], []
-    longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
-    slack = 4 * queries.shape[1] * np.finfo(np.float64).eps * longest * np.linalg.norm(queries, axis=1)
-    for query, row, off in zip(queries, scores, slack, strict=True):
-        top = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k] - off) if len(row) > k else np.arange(len(row))
-        top = top[row[top] > -np.inf]
-        exact = (vectors[top] * query).sum(axis=1)
-        best = np.lexsort((ids[top], -exact))[:k]
-        found.append(ids[top][best])
+    own, longest = np.sqrt(np.einsum("ij,ij->i", queries, queries)), np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+    asked, held = (queries / np.where(own > 0, own, 1)[:, None]).astype(np.float32), (vectors / (longest or 1)).astype(np.float32)
+    slack = 4 * queries.shape[1] * np.finfo(np.float32).eps
+    order = np.argsort(ids)
+    own = np.searchsorted(ids, query_ids, sorter=order)
+    own = order[np.minimum(own, len(ids) - 1)]
+    step, group = max(1, SCORES // len(ids)), len(ids) // GROUPED
+    counts, found, values = [], [], []
+    for a in range(0, len(queries), step):
+        scores = asked[a : a + step] @ held.T
+        itself = np.flatnonzero(ids[own[a : a + step]] == query_ids[a : a + step])
+        scores[itself, own[a : a + step][itself]] = -np.inf
+        least = np.full(len(scores), np.finfo(np.float32).min)
+        if group >= k:  # k groups have a member as near as the k-th best maximum, so the k nearest are no farther
+            most = scores[:, : group * GROUPED].reshape(len(scores), GROUPED, group).max(axis=1)
+            least = np.maximum(least, np.partition(most, group - k, axis=1)[:, group - k] - slack)
+        row, column = np.divmod(np.flatnonzero(scores >= least[:, None]), len(ids))
+        exact = np.concatenate([(vectors[column[i : i + PAIRS]] * queries[a + row[i : i + PAIRS]]).sum(axis=1) for i in range(0, len(row), PAIRS)] or [np.zeros(0)])
+        best = np.lexsort((ids[column], -exact, row))
+        many = np.bincount(row, minlength=len(scores))
+        best = best[np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) < k]
+        counts.append(np.minimum(many, k))
+        found.append(ids[column[best]])
         values.append(exact[best])
-    return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(found, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))], ["query_id", "ids", "scores"])
+    ends = pa.array(np.concatenate([[0], *counts]).cumsum(), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (found, values)]
+    return pa.RecordBatch.from_arrays([pa.array(query_ids), *lists], ["query_id", "ids", "scores"])
 
 
-def _merged(found: DataFrame, k: int) -> DataFrame:
-    """(query_id, best): the k best different candidates as (score negated, vec_id), nearest first."""
+def _merged(found: DataFrame, k: int, times: int = 1) -> DataFrame:
+    """(query_id, best): the k best different candidates, each found ``times`` times at most, as (score negated, vec_id), nearest first."""
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda c: F.struct((-c["scores"]).alias("far"), c["ids"].alias("vec_id")))
     several = found.select("query_id", pairs.alias("pairs")).groupBy("query_id").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
-    return several.select("query_id", F.slice(F.array_sort(F.array_distinct("pairs")), 1, k).alias("best"))
+    return several.select("query_id", F.slice(F.array_distinct(F.slice(F.array_sort("pairs"), 1, k * times)), 1, k).alias("best"))
 
 
 def true_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -141,31 +159,43 @@ def true_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     return _merged(vectors.mapInArrow(run, FOUND), k)
 
 
-def measured_window(vectors: DataFrame, places: DataFrame, is_query: Column, k: int, recall: float) -> int:
-    """Places to either side of a query that hold the share ``recall`` of its true neighbours in some ordering."""
+def measured_search(vectors: DataFrame, places: DataFrame, is_query: Column, k: int, recall: float) -> tuple[int, int]:
+    """(orderings, window) that need the fewest comparisons.
+
+    The window is the number of places to either side of a query that hold the share ``recall``
+    of its true neighbours in some of the first so many orderings.
+    """
     sample = vectors.where(is_query).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
     pairs = true_neighbours(vectors, sample, k).select("query_id", F.explode("best.vec_id").alias("vec_id"))
     pairs = F.broadcast(materialize(pairs, "true-neighbours"))  # at most SAMPLE * k rows
     near = places.join(pairs, "vec_id").withColumnRenamed("place", "_place")
     own = places.join(F.broadcast(pairs.select("query_id").distinct()), F.col("vec_id") == F.col("query_id")).select("query_id", "ordering", "place")
-    apart = near.join(own, ["query_id", "ordering"]).groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("place") - F.col("_place"))).alias("apart"))
-    return int(apart.agg(F.percentile("apart", F.lit(recall))).first()[0] or 0) + 1
+    so_far = Window.partitionBy("query_id", "vec_id").orderBy("ordering")
+    apart = near.join(own, ["query_id", "ordering"]).select("ordering", F.min(F.abs(F.col("place") - F.col("_place"))).over(so_far).alias("apart"))
+    windows = apart.groupBy("ordering").agg(F.percentile("apart", F.lit(recall)).alias("apart")).collect()  # a row per ordering
+    rows = (places.agg(F.max("place")).first()[0] or 0) + 1
+    choices = [(r["ordering"] + 1, int(r["apart"]) + 1) for r in windows]
+    return min(choices, key=lambda c: (c[0] * min(rows, 2 * c[1] + BLOCK), c), default=(1, 1))
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, orderings: int = ORDERINGS) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for every row where ``is_query`` holds."""
     vectors = materialize(usable_vectors(embeddings), "vectors")
-    if vectors.where(is_query).isEmpty():
+    one = vectors.where(is_query).select(F.size("vector")).first()
+    if one is None:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     places = materialize(curve_orders(vectors, orderings), "places")
-    window = measured_window(vectors, places, is_query, k, recall)
-    block = (F.col("place") / BLOCK).cast("long")
-    hosts = places.select("ordering", block.alias("block"), "vec_id", F.lit(False).alias("asks"))
+    orderings, window = measured_search(vectors, places, is_query, k, recall)
+    places = places.where(F.col("ordering") < orderings)
+    # Wide windows take large blocks, so that a query goes to few of them.
+    size = max(BLOCK, min(window // 8, VALUES // one[0]))
+    block = (F.col("place") / size).cast("long")
+    hosts = places.join(vectors, "vec_id").select("ordering", block.alias("block"), "vec_id", F.lit(False).alias("asks"), "vector")
     last = places.agg(F.max("place")).first()[0] or 0
     around = F.sequence(
-        (F.greatest(F.col("place") - window, F.lit(0)) / BLOCK).cast("long"), (F.least(F.col("place") + window, F.lit(last)) / BLOCK).cast("long")
+        (F.greatest(F.col("place") - window, F.lit(0)) / size).cast("long"), (F.least(F.col("place") + window, F.lit(last)) / size).cast("long")
     )
-    asking = places.join(vectors.where(is_query).select("vec_id"), "vec_id").select("ordering", F.explode(around).alias("block"), "vec_id", F.lit(True).alias("asks"))
+    asking = places.join(vectors.where(is_query), "vec_id").select("ordering", F.explode(around).alias("block"), "vec_id", F.lit(True).alias("asks"), "vector")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, points = None, [], []
@@ -183,8 +213,12 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, rec
                     ids.append(vec_ids[a:z])
                     points.append(rows[a:z])
 
-    both = hosts.unionByName(asking).join(vectors, "vec_id").repartition("ordering", "block").sortWithinPartitions("ordering", "block", "asks")
-    best = _merged(both.mapInArrow(run, FOUND), k).select("query_id", F.posexplode("best").alias("at", "c"))
+    # Blocks are dealt out in turn: hashing would give some tasks several and others none.
+    blocks = last // size + 1
+    parts = min(orderings * blocks, TURNS * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    both = hosts.unionByName(asking).repartitionById(parts, (F.col("ordering") * blocks + F.col("block")).cast("int"))
+    both = both.sortWithinPartitions("ordering", "block", "asks")
+    best = _merged(both.mapInArrow(run, FOUND), k, orderings).select("query_id", F.posexplode("best").alias("at", "c"))
     return best.select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("c.vec_id").alias("vec_id"), (-F.col("c.far")).alias("score"))
 
 

@@ -54,6 +54,18 @@ def test_neighbours_reach_the_recall(spark):
     assert len(found) == 300 and hits >= 270
 
 
+def test_the_search_with_the_fewest_comparisons_is_taken(spark):
+    draw = np.random.default_rng(5)
+    clusters = np.repeat(draw.standard_normal((400, 64)), 30, axis=0) + 0.01 * draw.standard_normal((12000, 64))
+    compared = []
+    for points in (draw.standard_normal((12000, 64)), clusters):
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+        places = neighbours.curve_orders(vectors, 10)
+        orderings, window = neighbours.measured_search(vectors, places, F.col("vec_id") % 100 == 0, 20, 0.95)
+        compared.append(orderings * min(12000, 2 * window + neighbours.BLOCK))
+    assert compared[0] <= 12000 and compared[1] <= 3000  # per query
+
+
 def test_a_pair_has_one_score_wherever_it_is_found(spark):
     points, ids = np.random.default_rng(4).standard_normal((500, 64)), np.arange(500)
     together = neighbours._best(points[:50], ids[:50], ids, points, 20).to_pylist()
