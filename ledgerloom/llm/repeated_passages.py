@@ -261,6 +261,16 @@ def _later_copies(rows: DataFrame, same: list[str]) -> DataFrame:
     return rows.join(firsts, same).where(~place.eqNullSafe(F.col("_first"))).select("doc_id", "text_key", "start", "n")
 
 
+def _shared_keys(runs: DataFrame) -> DataFrame:
+    """(key, _crowded) of the keys that different passages have, and whether their windows are too many for one task.
+
+    Where a key has one passage, its copies are found already and nothing else can hold its windows.
+    """
+    passages = runs.groupBy("key", "passage").agg(F.max("n").alias("n"))
+    sizes = passages.groupBy("key").agg(F.sum("n").alias("_n"), F.count("*").alias("_passages"))
+    return sizes.where("_passages > 1").select("key", (F.col("_n") > CROWDED).alias("_crowded"))
+
+
 def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, text_key, start, n): runs of windows that occur earlier; may overlap."""
     texts = keyed(documents)
@@ -288,8 +298,8 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
     found = shards.where("key IS NULL").select("doc_id", "text_key", "start", "n")
     rest = shards.where("key IS NOT NULL").withColumn("passage", F.xxhash64("bytes"))
     found = found.unionByName(_later_copies(rest.drop("bytes"), ["key", "passage"]))
-    sizes = rest.groupBy("key", "passage").agg(F.max("n").alias("n")).groupBy("key").agg(F.sum("n").alias("_n"))
-    crowded = materialize(sizes.where(F.col("_n") > CROWDED).select("key"), "crowded-keys")
+    shared = materialize(_shared_keys(rest), "shared-keys")
+    crowded = shared.where("_crowded").select("key")
 
     def different(rows: DataFrame) -> DataFrame:
         """The first of equal passages."""
@@ -297,7 +307,7 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
 
     if not crowded.isEmpty():
         found = found.unionByName(_crowded_repeats(different(rest.join(bounded_broadcast(crowded), "key", "left_semi")), length))
-        rest = rest.join(bounded_broadcast(crowded), "key", "left_anti")
+    rest = rest.join(bounded_broadcast(shared.where("NOT _crowded").select("key")), "key", "left_semi")
     rest = different(rest).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
     return found.unionByName(rest.mapInArrow(_merge(length), RUNS))
 

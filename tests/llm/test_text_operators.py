@@ -177,3 +177,10 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
     assert repeated_lines.without_repeated_lines(empty).count() == 0
     assert personal_data.without_personal_data(empty).count() == 0
+
+
+def test_only_keys_of_different_passages_are_merged(spark):
+    many = repeated_passages.CROWDED
+    rows = [(1, 10, 5), (1, 10, 5), (2, 20, 5), (2, 21, 5), (3, 30, many), (3, 31, 1), (4, 40, many + 1)]
+    shared = repeated_passages._shared_keys(spark.createDataFrame(rows, "key long, passage long, n long"))
+    assert sorted(tuple(r) for r in shared.collect()) == [(2, False), (3, True)]
