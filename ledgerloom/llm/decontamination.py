@@ -121,7 +121,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
     for block in range(blocks):
         table = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)) == block).toPandas()
         known = {int(size): np.sort(own["fingerprint"].to_numpy(np.int64).view(np.uint64)) for size, own in table.groupby("size")}
-        passes.append(materialize(keyed(documents).mapInArrow(_document_hits(known, gram), HITS), "document-hits"))
+        passes.append(materialize(tv.map_texts(keyed(documents), _document_hits(known, gram), HITS), "document-hits"))
 
     key = ["doc_id", "text_key"]
     hits = passes[0]

@@ -86,7 +86,7 @@ def sketches(documents: DataFrame, size: int, k: int) -> DataFrame:
                 ["doc_id", "n", "digest", "sketch"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, digest binary, sketch array<long>")
+    return tv.map_texts(documents.select("doc_id", "text"), run, "doc_id long, n long, digest binary, sketch array<long>")
 
 
 def full_sets(documents: DataFrame, size: int, chosen: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def full_sets(documents: DataFrame, size: int, chosen: DataFrame) -> DataFrame:
                 ["doc_id", "digest", "set"],
             )
 
-    found = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, digest binary, set binary")
+    found = tv.map_texts(documents.select("doc_id", "text"), run, "doc_id long, digest binary, set binary")
     once = found.join(bounded_broadcast(chosen.select("doc_id", "digest")), ["doc_id", "digest"], "left_semi")
     return once.select("doc_id", "set")
 
@@ -213,13 +213,8 @@ def verified_links(hosts: DataFrame, visits: DataFrame, sets: DataFrame, thresho
     copies = hosts.join(tasks, "block", "left").select(
         "block", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)) - 1)).alias("salt"), "doc_id", "component", F.lit(False).alias("visits")
     )
-    return (
-        guests.unionByName(copies)
-        .join(sets, "doc_id")
-        .repartition("block", "salt")
-        .sortWithinPartitions("block", "salt", "visits")
-        .mapInArrow(_compare(threshold), "src long, dst long")
-    )
+    blocks = guests.unionByName(copies).join(sets, "doc_id").repartition("block", "salt").sortWithinPartitions("block", "salt", "visits")
+    return tv.map_texts(blocks, _compare(threshold), "src long, dst long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, k: int = 64) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import textvec as tv
 from ledgerloom.llm.tokens import encoded
 from ledgerloom.session import materialize
 
@@ -47,7 +48,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, size: int, end_id: int)
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
+    return tv.map_texts(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, PIECES)
 
 
 class OpenSequences:

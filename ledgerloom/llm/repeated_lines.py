@@ -67,7 +67,7 @@ def line_windows(documents: DataFrame) -> DataFrame:
                 ["doc_id", "text_key", "first", "last", "hash", "hash2"],
             )
 
-    return keyed(documents).mapInArrow(run, "doc_id long, text_key long, first long, last long, hash long, hash2 long")
+    return tv.map_texts(keyed(documents), run, "doc_id long, text_key long, first long, last long, hash long, hash2 long")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     spans = later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("__spans"))
     marked = join_findings(documents, materialize(spans, "repeated-lines"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return marked.mapInArrow(_cut, f"{kinds}, __lines long, __removed long")
+    return tv.map_texts(marked, _cut, f"{kinds}, __lines long, __removed long")
 
 
 def documents_without_repeated_lines(spark, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ import pyarrow as pa
 from ledgerloom.llm import textvec as tv
 
 KNOWN_WORDS = 1_000_000  # words a worker remembers; then it starts afresh
-SLOTS = 22  # bits that choose a word's place in the table of known words
+SLOTS = 21  # bits that choose a word's place in the table of known words
+TEXT_BYTES = 1 << 18  # text encoded at once; workers live on after a task and keep the memory that it took
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
@@ -193,5 +194,5 @@ def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tupl
     key = hash(vocabulary)
     if key not in _encoders:
         _encoders[key] = Encoder(vocabulary)
-    for rows, data, offsets in tv.chunks(batches):
+    for rows, data, offsets in tv.chunks(batches, size=TEXT_BYTES):
         yield rows, _encoders[key].documents(data, offsets)

@@ -125,7 +125,7 @@ def with_features(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(ends, pa.array(table.ravel()))], [*rows.schema.names, FEATURES])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(run, f"{kinds}, {FEATURES} array<double>")
+    return tv.map_texts(documents, run, f"{kinds}, {FEATURES} array<double>")
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +155,12 @@ def _holders(entries: np.ndarray):
 
 def learn_lexicon(toxic: DataFrame, clean: DataFrame, n_toxic: int, n_clean: int, least_ratio: float = 20.0) -> Lexicon:
     """Entries at least ``least_ratio`` times as frequent in toxic documents, weighted by the log of that ratio."""
-    seen = toxic.select("text").mapInArrow(_surroundings, "entry long, around long").distinct().groupBy("entry").count()
+    seen = tv.map_texts(toxic.select("text"), _surroundings, "entry long, around long").distinct().groupBy("entry").count()
     common = seen.where(F.col("count") >= max(4, n_toxic // 100)).select("entry").toPandas()
     entries = np.sort(common["entry"].to_numpy(np.int64).view(np.uint64))
 
     def share(documents: DataFrame, n: int) -> np.ndarray:
-        held = documents.select("text").mapInArrow(_holders(entries), "entry long, documents long").groupBy("entry").agg(F.sum("documents").alias("n")).toPandas()
+        held = tv.map_texts(documents.select("text"), _holders(entries), "entry long, documents long").groupBy("entry").agg(F.sum("documents").alias("n")).toPandas()
         out = np.full(len(entries), 0.5)
         out[np.searchsorted(entries, held["entry"].to_numpy(np.int64).view(np.uint64))] += held["n"].to_numpy()
         return out / (n + 1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, near_duplicates, personal_data, repeated_lines, repeated_passages
+from ledgerloom.llm import textvec as tv
 
 SCHEMA = "doc_id long, text string, hash string, start int, n_words int"  # the last three clash with inner names
 
@@ -184,3 +185,14 @@ def test_only_keys_of_different_passages_are_merged(spark):
     rows = [(1, 10, 5), (1, 10, 5), (2, 20, 5), (2, 21, 5), (3, 30, many), (3, 31, 1), (4, 40, many + 1)]
     shared = repeated_passages._shared_keys(spark.createDataFrame(rows, "key long, passage long, n long"))
     assert sorted(tuple(r) for r in shared.collect()) == [(2, False), (3, True)]
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    rows = spark.range(0, 300, numPartitions=1).select(F.repeat(F.lit("made up "), 12_500).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"n": [batch.num_rows], "size": [batch.nbytes]})
+
+    found = tv.map_texts(rows, sizes, "n long, size long").agg(F.sum("n").alias("n"), F.max("size").alias("size")).first()
+    assert found["n"] == 300 and found["size"] < 5_000_000
