@@ -203,6 +203,25 @@ def _shard(length: int):
     return run
 
 
+def _cut_out(length: int):
+    """Task code: the bytes of the passages that each document is to give."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in tv.chunks(batches):
+            wanted = rows.column("passages")
+            which = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+            start, n, key, crowded = wanted.flatten().flatten()
+            begin = offsets[which] + start.to_numpy()
+            end = begin + n.to_numpy() + length - 1
+            texts = pa.array([data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id").take(pa.array(which)), rows.column("text_key").take(pa.array(which)), start, n, key, crowded, texts],
+                ["doc_id", "text_key", "start", "n", "key", "_crowded", "bytes"],
+            )
+
+    return run
+
+
 def _merge(length: int):
     """Task code: rows come by key, in document order; later copies of windows are repeats.
 
@@ -287,28 +306,35 @@ def repeated_windows(documents: DataFrame, length: int = 100) -> DataFrame:
         ).otherwise(F.concat(spans, F.array(span(r["start"], r["start"] + r["n"])))),
     )
     near = materialize(near.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), joined.alias("spans")), "candidate-spans")
-    passages = texts.join(bounded_broadcast(near), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).drop("_id", "_key")
     # Equal rows are one document: only one of them may stand in a shard.
     copies = materialize(texts.groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "equal-rows")
-    if not copies.isEmpty():
+    some_equal = not copies.isEmpty()
+
+    def documents_of(findings: DataFrame) -> DataFrame:
+        """The documents that ``findings`` (_id, _key, ...) names, with what it says of them."""
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-        once = passages.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-        passages = passages.join(copies, same, "left_anti").unionByName(once)
-    shards = materialize(passages.mapInArrow(_shard(length), RUNS + ", key long, bytes binary"), "shards")
+        named = texts.join(bounded_broadcast(findings), same).drop("_id", "_key")
+        if not some_equal:
+            return named
+        once = named.join(copies, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+        return named.join(copies, same, "left_anti").unionByName(once)
+
+    # Neighbouring passages overlap, so their bytes are several times the text. Only those that are merged are cut out, once they are known.
+    shards = tv.map_texts(documents_of(near), _shard(length), RUNS + ", key long, bytes binary")
+    shards = materialize(shards.withColumn("passage", F.xxhash64("bytes")).drop("bytes"), "shards")
     found = shards.where("key IS NULL").select("doc_id", "text_key", "start", "n")
-    rest = shards.where("key IS NOT NULL").withColumn("passage", F.xxhash64("bytes"))
-    found = found.unionByName(_later_copies(rest.drop("bytes"), ["key", "passage"]))
+    rest = shards.where("key IS NOT NULL")
+    found = materialize(found.unionByName(_later_copies(rest, ["key", "passage"])), "copies")
     shared = materialize(_shared_keys(rest), "shared-keys")
-    crowded = shared.where("_crowded").select("key")
-
-    def different(rows: DataFrame) -> DataFrame:
-        """The first of equal passages."""
-        return rows.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "text_key", "start", "n", "bytes")).alias("first")).select("key", "first.*")
-
+    # The first of equal passages.
+    different = rest.join(bounded_broadcast(shared), "key").groupBy("key", "passage", "_crowded").agg(F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first"))
+    different = different.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")).agg(F.collect_list(F.struct("first.start", "first.n", "key", "_crowded")).alias("passages"))
+    different = tv.map_texts(documents_of(materialize(different, "different-passages")), _cut_out(length), RUNS + ", key long, _crowded boolean, bytes binary")
+    different = materialize(different, "passages")
+    crowded = different.where("_crowded")
     if not crowded.isEmpty():
-        found = found.unionByName(_crowded_repeats(different(rest.join(bounded_broadcast(crowded), "key", "left_semi")), length))
-    rest = rest.join(bounded_broadcast(shared.where("NOT _crowded").select("key")), "key", "left_semi")
-    rest = different(rest).repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
+        found = found.unionByName(_crowded_repeats(crowded, length))
+    rest = different.where("NOT _crowded").drop("_crowded").repartition("key").sortWithinPartitions("key", "doc_id", "text_key", "start")
     return found.unionByName(rest.mapInArrow(_merge(length), RUNS))
 
 

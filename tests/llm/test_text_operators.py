@@ -98,6 +98,22 @@ def test_windows_around_a_common_phrase_do_not_meet_in_one_task(spark, monkeypat
     assert got == passages_left(own)
 
 
+def test_tables_between_the_steps_hold_less_than_the_texts(spark, monkeypatch):
+    written, write = [], repeated_passages.materialize
+
+    def kept(df, label):
+        written.append(write(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(repeated_passages, "materialize", kept)
+    draw = random.Random(5)
+    own = ["".join(draw.choice("abcdefgh ") for _ in range(3000)) for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(own + own)), "doc_id long, text string").repartition(4)
+    removed = repeated_passages.without_repeated_passages(table).agg(F.sum("n_removed")).first()[0]
+    sizes = [t.agg(F.sum(F.length("bytes"))).first()[0] or 0 for t in written if "bytes" in t.columns]
+    assert removed == 20 * 3000 and sum(sizes) < 2 * 20 * 3000
+
+
 def test_decontamination_equals_brute_force(spark, documents):
     own = texts()
     items = [(1, " ".join(own[7].split()[3:20])), (2, "ONE"), (3, None), (4, "..."), (5, own[8]), (5, own[8]), (None, own[9])]
